@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import clearance, margins, reorder, reports
+from tillflow.operators import (approx, clearance, margins, pricing, reorder, reports, sampling,
+                                scenarios, settlement)
 from tillflow.sources.tables import read_pos_tables, read_table
 
 
@@ -114,3 +115,46 @@ def data_status(spark: SparkSession, root: str) -> DataFrame:
 def cash_drain_report(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     return reports.cash_drain_report(t.lines, t.products, t.refunds, t.payouts)
+
+
+def daily_settlement(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.daily_settlement(read_table(spark, root, "till_lines"))
+
+
+def payout_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return settlement.payout_reconciliation(read_table(spark, root, "till_lines"),
+                                            read_table(spark, root, "card_payouts"))
+
+
+def price_lines(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_lines(read_table(spark, root, "till_lines"), preset="square")
+
+
+def category_vat(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.category_vat(read_table(spark, root, "till_lines"))
+
+
+def extract_vat(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.extract_vat(read_table(spark, root, "till_lines"))
+
+
+def systematic_refund_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.systematic_refund_sample(read_table(spark, root, "till_lines"))
+
+
+def fraction_refund_sample(spark: SparkSession, root: str) -> DataFrame:
+    return sampling.fraction_refund_sample(read_table(spark, root, "till_lines"))
+
+
+def sales_drop_scenario(spark: SparkSession, root: str) -> DataFrame:
+    t = read_pos_tables(spark, root)
+    return scenarios.sales_drop_scenario(t.lines, t.products, t.refunds, t.payouts,
+                                         read_table(spark, root, "merchants"))
+
+
+def approx_distinct_receipts(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_distinct_receipts(read_table(spark, root, "till_lines"))
+
+
+def approx_median_unit_price(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_median_unit_price(read_table(spark, root, "till_lines"))
