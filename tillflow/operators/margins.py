@@ -84,9 +84,24 @@ def costed_sales(lines: DataFrame, products: DataFrame,
     ``costed`` (catalog rows with a cost) and ``gp`` (the sum of gross profit
     over the joined rows, skipping unknowns).
     """
-    sales = product_sales(lines, by)
     if "product_id" not in by:
         raise ValueError("costed_sales needs product_id among the grouping columns")
+    return weight_sales(product_sales(lines, by), products)
+
+
+SUM_COLUMNS = ["n_lines", "qty", "gross", "disc", "net", "tax_sum", "tips", "card", "cash",
+               "qp_dn", "q_dn"]
+
+
+def merge_product_sales(parts: DataFrame, by: tuple[str, ...] = ("product_id",)) -> DataFrame:
+    """Combine partial :func:`product_sales` rows (for example one per micro-batch)."""
+    return parts.groupBy(MERCHANT, *by).agg(
+        *[F.sum(c).alias(c) for c in SUM_COLUMNS],
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
+
+
+def weight_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Weight per-product sums by catalog matches (see :func:`costed_sales`)."""
     joined = sales.join(catalog_match(products), on=[MERCHANT, "product_id"], how="left")
     mult = F.coalesce(F.col("cat_rows"), F.lit(1))
     costed = F.coalesce(F.col("cat_costed"), F.lit(0))

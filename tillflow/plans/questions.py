@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import (approx, clearance, margins, pricing, reorder, reports, sampling,
+from tillflow.operators import (advice, approx, clearance, margins, pricing, reorder, reports,
+                                sampling,
                                 scenarios, settlement)
 from tillflow.sources.tables import read_pos_tables, read_table
 
@@ -158,3 +159,7 @@ def approx_distinct_receipts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_median_unit_price(spark: SparkSession, root: str) -> DataFrame:
     return approx.approx_median_unit_price(read_table(spark, root, "till_lines"))
+
+
+def advice_sections(spark: SparkSession, root: str) -> DataFrame:
+    return advice.advice_sections(read_table(spark, root, "advice_texts"))
