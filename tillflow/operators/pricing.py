@@ -29,16 +29,23 @@ def scale_cents(amount_c: Column, factor: Fraction) -> Column:
 
 @dataclass(frozen=True)
 class PricingPreset:
-    """A provider's stand-in pricing: every ``every``-th line discounted, then taxed."""
+    """Stand-in pricing: every ``every``-th line discounted, then taxed.
+
+    ``every=None`` discounts a seeded random tenth of the lines instead, and
+    ``round_steps`` rounds the discount and the tax to cents before they are
+    used, as the generic sample shop does.
+    """
 
     discount_rate: float
-    every: int
+    every: int | None
     tax_rate: float | None
+    round_steps: bool = False
 
 
 # Discount rate, stride of discounted lines and tax rate of each provider's
 # pricing preset (sumup takes its tax from category VAT instead).
 PRICING_PRESETS = {
+    "generic": PricingPreset(0.10, None, 0.10, round_steps=True),
     "square": PricingPreset(0.10, 10, 0.08),
     "stripe": PricingPreset(0.20, 12, 0.06),
     "shopify": PricingPreset(0.15, 8, 0.0875),
@@ -47,19 +54,34 @@ PRICING_PRESETS = {
 LINE_ORDER = ["date", "transaction_id", "line_no", "product_id", "quantity", "unit_price"]
 
 
-def price_lines(lines: DataFrame, preset: str = "square") -> DataFrame:
+def price_lines(lines: DataFrame, preset: str = "square", seed: int = 42) -> DataFrame:
     """Re-price every line under a preset: gross, discount, net, tax and total.
 
     Lines are numbered per merchant by date, receipt, line number, product,
     quantity and price (distributed numbering, no per-merchant task); every
-    ``every``-th line gets the discount.
+    ``every``-th line gets the discount.  The generic preset instead picks a
+    random tenth by a seeded hash of the line.
     """
     p = PRICING_PRESETS[preset]
     d = _frac(p.discount_rate)
     t = _frac(p.tax_rate)
-    numbered = number_within(lines, MERCHANT, [F.col(c) for c in LINE_ORDER])
     gross_c = (F.col("quantity") * cents(F.col("unit_price")))
-    discounted = F.pmod(F.col("n"), F.lit(p.every)) == 0
+    if p.every is None:
+        numbered = lines
+        discounted = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]),
+                            F.lit(10)) == 0
+    else:
+        numbered = number_within(lines, MERCHANT, [F.col(c) for c in LINE_ORDER])
+        discounted = F.pmod(F.col("n"), F.lit(p.every)) == 0
+    if p.round_steps:
+        disc_c = F.when(discounted, scale_cents(gross_c, d)).otherwise(F.lit(0))
+        net_c = gross_c - disc_c
+        tax_c = scale_cents(net_c, t)
+        return numbered.select(
+            MERCHANT, "transaction_id", "line_no", "product_id", "quantity", "unit_price",
+            from_cents(gross_c).alias("gross_sales"), from_cents(disc_c).alias("discount"),
+            from_cents(net_c).alias("net_sales"), from_cents(tax_c).alias("tax"),
+            from_cents(net_c + tax_c).alias("line_total"))
 
     def pick(full: Fraction, plain: Fraction) -> Column:
         return F.when(discounted, scale_cents(gross_c, full)).otherwise(scale_cents(gross_c, plain))

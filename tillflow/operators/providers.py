@@ -208,13 +208,17 @@ def _signed_div_half_even(num: Column, den: Column) -> Column:
     return F.when(den > 0, div_half_even(num, den)).when(den < 0, div_half_even(-num, -den))
 
 
-def shopify_discount_allocation(orders: DataFrame) -> DataFrame:
+def shopify_discount_allocation(orders: DataFrame, basis: str = "subtotal") -> DataFrame:
     """Order discount spread over line items in proportion to line gross.
 
     The share of a line is discount x line gross / subtotal; an absent
     subtotal gives each line the whole discount, a zero one falls back to
-    the sum of line gross.  Computed on the order's item array, so no shuffle.
+    the sum of line gross.  ``basis="lines"`` always divides by the sum of
+    line gross, so shares add up to the discount.  Computed on the order's
+    item array, so no shuffle.
     """
+    if basis not in ("subtotal", "lines"):
+        raise ValueError("basis must be 'subtotal' or 'lines'")
     line_sum = F.aggregate(F.col("r.line_items"), F.lit(0).cast("decimal(38,6)"),
                            lambda acc, li: acc + _item_gross(li))
     items = orders.select("*", line_sum.alias("_lines_gross"),
@@ -224,6 +228,8 @@ def shopify_discount_allocation(orders: DataFrame) -> DataFrame:
     subtotal = (F.when(sub.isNull(), line_gross)
                 .when(sub == 0, F.col("_lines_gross"))
                 .otherwise(sub))
+    if basis == "lines":
+        subtotal = F.col("_lines_gross")
     disc = _zero(F.col("r.total_discounts"))
     # discount x gross / subtotal in cents, from amounts scaled to whole millionths
     share_c = _signed_div_half_even(_micro(disc) * _micro(line_gross),

@@ -155,11 +155,21 @@ def payment_breakdown(lines: DataFrame) -> DataFrame:
             .agg(sum0("line_total").alias("amount"), F.count(F.lit(1)).alias("lines")))
 
 
-def top_products(lines: DataFrame, k: int = 3) -> DataFrame:
-    """The k best sellers by units per merchant, by exact product name."""
+def top_products(lines: DataFrame, k: int = 3, order: str = "units") -> DataFrame:
+    """The k best sellers by units per merchant, by exact product name.
+
+    ``order="name"`` instead keeps the first k names alphabetically, with
+    their units.
+    """
     units = (lines.where(F.col("product_name").isNotNull())
              .groupBy(MERCHANT, "product_name").agg(F.sum("quantity").alias("units")))
-    order = Window.partitionBy(MERCHANT).orderBy(F.col("units").desc(), F.col("product_name"))
+    if order == "units":
+        keys = [F.col("units").desc(), F.col("product_name")]
+    elif order == "name":
+        keys = [F.col("product_name")]
+    else:
+        raise ValueError("order must be 'units' or 'name'")
+    order = Window.partitionBy(MERCHANT).orderBy(*keys)
     return (units.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(MERCHANT, "rank", "product_name", F.col("units").cast("bigint")))
 

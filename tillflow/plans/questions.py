@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import (advice, approx, clearance, margins, pricing, reorder, reports,
+from tillflow.operators import (advice, approx, briefs, clearance, margins, pricing, reorder,
+                                reports,
                                 sampling,
                                 scenarios, settlement)
 from tillflow.sources.tables import read_pos_tables, read_table
@@ -163,3 +164,9 @@ def approx_median_unit_price(spark: SparkSession, root: str) -> DataFrame:
 
 def advice_sections(spark: SparkSession, root: str) -> DataFrame:
     return advice.advice_sections(read_table(spark, root, "advice_texts"))
+
+
+def merchant_briefs(spark: SparkSession, root: str) -> DataFrame:
+    t = read_pos_tables(spark, root)
+    return briefs.merchant_briefs(t.lines, t.products, t.refunds, t.payouts,
+                                  read_table(spark, root, "merchants"))
