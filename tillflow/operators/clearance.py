@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
 from tillflow.functions.money import cents, div_half_even, from_cents, money, sum0
-from tillflow.operators.margins import catalog_match, costed_sales, weighted
-from tillflow.operators.reports import sales_period
+from tillflow.operators.margins import catalog_match, weight_sales, weighted
+from tillflow.operators.summary import summarize
 
 
-def sku_unit_velocity(lines: DataFrame, products: DataFrame) -> DataFrame:
+def sku_unit_velocity(lines, products: DataFrame) -> DataFrame:
     """Units and units per day of every product sold, with or without a known cost."""
-    sales = (costed_sales(lines, products)
+    summary = summarize(lines)
+    sales = (weight_sales(summary.sales, products)
              .where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull()))
-    days = sales_period(lines).select(MERCHANT, "days")
+    days = summary.period().select(MERCHANT, "days")
     return (sales.select(MERCHANT, "product_id", "product_name",
                          weighted("qty").cast("bigint").alias("qty"))
             .join(days, MERCHANT, "left")
@@ -32,15 +33,13 @@ def sku_unit_velocity(lines: DataFrame, products: DataFrame) -> DataFrame:
             .select(MERCHANT, "product_id", "product_name", "qty", "qty_per_day", "days"))
 
 
-def median_price_parts(lines: DataFrame, products: DataFrame) -> DataFrame:
+def median_price_parts(lines, products: DataFrame) -> DataFrame:
     """Per (merchant, product id): ``price2``, the exact sum of the two middle prices.
 
     Each line counts once per catalog row it matches; with an odd count the
     middle price is taken twice, so ``price2 / 2`` is the median either way.
     """
-    counts = (lines.where(F.col("product_id").isNotNull() & F.col("unit_price").isNotNull())
-              .groupBy(MERCHANT, "product_id", "unit_price")
-              .agg(F.count(F.lit(1)).alias("n")))
+    counts = summarize(lines).prices
     match = catalog_match(products).select(MERCHANT, "product_id", "cat_rows")
     weighted_counts = (counts.join(match, [MERCHANT, "product_id"], "left")
                        .withColumn("w", F.col("n") * F.coalesce(F.col("cat_rows"), F.lit(1))))
@@ -62,14 +61,14 @@ def median_price_parts(lines: DataFrame, products: DataFrame) -> DataFrame:
             .select(MERCHANT, "product_id", (F.col("p1") + F.col("p2")).alias("price2")))
 
 
-def median_unit_price(lines: DataFrame, products: DataFrame) -> DataFrame:
+def median_unit_price(lines, products: DataFrame) -> DataFrame:
     """Exact median selling price per (merchant, product id), lines counted once each."""
     parts = median_price_parts(lines, products)
     return parts.select(MERCHANT, "product_id",
                         (F.col("price2").cast("double") / 2).alias("price"))
 
 
-def slow_movers(lines: DataFrame, products: DataFrame, fraction: float = 0.2) -> DataFrame:
+def slow_movers(lines, products: DataFrame, fraction: float = 0.2) -> DataFrame:
     """The slowest fifth (at least one) of each merchant's products by units per day."""
     velocity = sku_unit_velocity(lines, products)
     frac = Fraction(Decimal(str(fraction)))
@@ -83,15 +82,16 @@ def slow_movers(lines: DataFrame, products: DataFrame, fraction: float = 0.2) ->
             .select(MERCHANT, "rank", "product_id", "product_name", "qty", "qty_per_day", "days"))
 
 
-def clearance_estimate(lines: DataFrame, products: DataFrame, discount_rate: float = 0.2,
+def clearance_estimate(lines, products: DataFrame, discount_rate: float = 0.2,
                        assumed_lift: float = 1.5, horizon_days: int = 7) -> DataFrame:
     """Extra cash a markdown of each slow mover would bring in over the horizon.
 
     ``extra_units`` and ``discounted_price`` are exact rationals rounded half
     to even; the markdown on units that would sell anyway is not counted.
     """
-    slow = slow_movers(lines, products)
-    prices = median_price_parts(lines, products)
+    summary = summarize(lines)
+    slow = slow_movers(summary, products)
+    prices = median_price_parts(summary, products)
     lift = Fraction(Decimal(str(assumed_lift))) - 1
     keep = 1 - Fraction(Decimal(str(discount_rate)))
     extra_units = div_half_even(F.col("qty") * (horizon_days * lift.numerator),
@@ -118,9 +118,9 @@ def clearance_total_from(estimate: DataFrame, sellers: DataFrame) -> DataFrame:
                     F.coalesce(F.col("products"), F.lit(0)).cast("bigint").alias("products")))
 
 
-def clearance_total(lines: DataFrame, products: DataFrame) -> DataFrame:
-    return clearance_total_from(clearance_estimate(lines, products),
-                                lines.select(MERCHANT).distinct())
+def clearance_total(lines, products: DataFrame) -> DataFrame:
+    summary = summarize(lines)
+    return clearance_total_from(clearance_estimate(summary, products), summary.sellers())
 
 
 __all__ = ["sku_unit_velocity", "median_unit_price", "slow_movers", "clearance_estimate",

@@ -120,9 +120,13 @@ def weighted(col: str) -> Column:
     return F.col(col) * F.col("mult")
 
 
-def sku_margins(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue, gross profit and margin fraction per (merchant, product id, product name)."""
-    sales = (costed_sales(lines, products)
+def sku_margins(lines, products: DataFrame) -> DataFrame:
+    """Revenue, gross profit and margin fraction per (merchant, product id, product name).
+
+    ``lines`` is raw sale lines or a :class:`~tillflow.operators.summary.LineSummary`.
+    """
+    from tillflow.operators.summary import summarize
+    sales = (weight_sales(summarize(lines).sales, products)
              .where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull()))
     revenue = money(F.coalesce(weighted("net"), F.lit(0)))
     gp = money(F.col("gp"))
@@ -134,7 +138,7 @@ def sku_margins(lines: DataFrame, products: DataFrame) -> DataFrame:
                         .otherwise(F.lit(0.0))))
 
 
-def lowest_margin_skus(lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+def lowest_margin_skus(lines, products: DataFrame, k: int = 5) -> DataFrame:
     """The k products with the smallest margin per merchant, ranked.
 
     A literal k lets Spark cut each partition to its top rows before the

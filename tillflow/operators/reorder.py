@@ -22,21 +22,22 @@ from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
 from tillflow.functions.money import EXACT, ceil_div, cents, div_half_even, from_cents, money
-from tillflow.operators.margins import product_sales
 from tillflow.operators.reports import sales_period
+from tillflow.operators.summary import summarize
 
 DEFAULT_BUDGET = 500
 COVER_DAYS = 5
 BUDGET_LADDER = (50, 100, 250, 500, 1000, 2500)
 
 
-def sku_profit_velocity(lines: DataFrame, products: DataFrame) -> DataFrame:
+def sku_profit_velocity(lines, products: DataFrame) -> DataFrame:
     """Units and gross profit per day of each costed product.
 
     One row per (merchant, product id, name, cost): a product listed with two
     costs forms two rows.  Days come from the merchant's whole sales period.
     """
-    sales = (product_sales(lines)
+    summary = summarize(lines)
+    sales = (summary.sales
              .where(F.col("product_id").isNotNull() & F.col("product_name").isNotNull()))
     costs = (products.where(F.col("product_id").isNotNull() & F.col("cogs").isNotNull())
              .select(MERCHANT, "product_id", "cogs"))
@@ -46,7 +47,7 @@ def sku_profit_velocity(lines: DataFrame, products: DataFrame) -> DataFrame:
     grouped = per_cost_row.groupBy(MERCHANT, "product_id", "product_name", "cogs").agg(
         F.sum("qty").cast("bigint").alias("qty"),
         money(F.coalesce(F.sum("gp_row"), F.lit(0))).alias("gp"))
-    days = sales_period(lines).select(MERCHANT, "days")
+    days = summary.period().select(MERCHANT, "days")
     return (grouped.join(days, MERCHANT, "left")
             .withColumn("qty_per_day", F.col("qty").cast("double") / F.col("days"))
             .withColumn("gp_per_day", F.col("gp").cast("double") / F.col("days"))
@@ -60,7 +61,7 @@ def rank_order() -> list:
             F.col("product_id"), F.col("product_name"), F.col("cogs")]
 
 
-def reorder_ranking(lines: DataFrame, products: DataFrame, keep_days: bool = False) -> DataFrame:
+def reorder_ranking(lines, products: DataFrame, keep_days: bool = False) -> DataFrame:
     """Costed products ranked by gross profit per day, then units per day."""
     velocity = sku_profit_velocity(lines, products)
     ranked = velocity.withColumn(
@@ -145,7 +146,7 @@ def _with_budget(ranked: DataFrame, merchants: DataFrame | None, budget=None) ->
             .withColumn("budget", F.coalesce(F.col("budget"), default)))
 
 
-def reorder_plan(lines: DataFrame, products: DataFrame, merchants: DataFrame | None = None,
+def reorder_plan(lines, products: DataFrame, merchants: DataFrame | None = None,
                  budget=None) -> DataFrame:
     """Per merchant, units of its best products to buy within its budget.
 
@@ -156,9 +157,9 @@ def reorder_plan(lines: DataFrame, products: DataFrame, merchants: DataFrame | N
     return plan_rows(ranked, [MERCHANT])
 
 
-def budgets_for(lines: DataFrame, merchants: DataFrame | None, budget=None) -> DataFrame:
+def budgets_for(lines, merchants: DataFrame | None, budget=None) -> DataFrame:
     """The budget of every merchant with sales lines."""
-    sellers = lines.select(MERCHANT).distinct()
+    sellers = summarize(lines).sellers()
     return _with_budget(sellers, merchants, budget)
 
 
@@ -183,21 +184,23 @@ def reorder_summary_from(plan: DataFrame, budgets: DataFrame) -> DataFrame:
         money(F.coalesce(F.col("est_weekly_profit"), F.lit(0))).alias("est_weekly_profit"))
 
 
-def reorder_summary(lines: DataFrame, products: DataFrame, merchants: DataFrame | None = None,
+def reorder_summary(lines, products: DataFrame, merchants: DataFrame | None = None,
                     budget=None) -> DataFrame:
-    plan = reorder_plan(lines, products, merchants, budget)
-    return reorder_summary_from(plan, budgets_for(lines, merchants, budget))
+    summary = summarize(lines)
+    plan = reorder_plan(summary, products, merchants, budget)
+    return reorder_summary_from(plan, budgets_for(summary, merchants, budget))
 
 
-def reorder_budget_sweep(lines: DataFrame, products: DataFrame,
+def reorder_budget_sweep(lines, products: DataFrame,
                          ladder: tuple[int, ...] = BUDGET_LADDER) -> DataFrame:
     """Plan outcomes per merchant for each budget of a ladder.
 
     The ladder is attached with ``explode`` of a literal array, so each ranked
     product row fans out to one row per budget without a join.
     """
+    summary = summarize(lines)
     ladder_col = F.array(*[money(F.lit(b)) for b in ladder])
-    ranked = (reorder_ranking(lines, products, keep_days=True)
+    ranked = (reorder_ranking(summary, products, keep_days=True)
               .withColumn("budget", F.explode(ladder_col)))
     plan = plan_rows(ranked, [MERCHANT, "budget"])
     agg = plan.groupBy(MERCHANT, "budget").agg(
@@ -205,8 +208,7 @@ def reorder_budget_sweep(lines: DataFrame, products: DataFrame,
         F.count(F.lit(1)).alias("products_bought"),
         F.sum("suggested_qty").alias("units"),
         money(F.sum("est_gp_uplift_week")).alias("est_weekly_profit"))
-    grid = (lines.select(MERCHANT).distinct()
-            .withColumn("budget", F.explode(ladder_col)))
+    grid = summary.sellers().withColumn("budget", F.explode(ladder_col))
     out = grid.join(agg, [MERCHANT, "budget"], "left")
     spent = money(F.coalesce(F.col("spent"), F.lit(0)))
     return out.select(

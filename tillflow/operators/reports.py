@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
 from tillflow.functions.money import euros, money, sum0
-from tillflow.operators.margins import costed_sales, lowest_margin_skus, weighted
+from tillflow.operators.margins import lowest_margin_skus, weight_sales, weighted
+from tillflow.operators.summary import summarize
 
 SNAPSHOT_COLUMNS = ["merchant_id", "first_day", "last_day", "transactions", "items_sold",
                     "gross_sales", "discounts", "tax", "tips", "card_sales", "cash_sales",
@@ -68,18 +69,19 @@ def snapshot_from_parts(sales: DataFrame, receipts: DataFrame, refunds: DataFram
         _zero("net_payouts").alias("net_payouts"))
 
 
-def executive_snapshot(lines: DataFrame, products: DataFrame, refunds: DataFrame,
+def executive_snapshot(lines, products: DataFrame, refunds: DataFrame,
                        payouts: DataFrame) -> DataFrame:
-    """One snapshot row per merchant with sales lines."""
-    sales = costed_sales(lines, products, by=("product_id",))
-    return snapshot_from_parts(sales, distinct_receipts(lines), refund_totals(refunds),
+    """One snapshot row per merchant with sales lines (raw lines or a line summary)."""
+    summary = summarize(lines)
+    sales = weight_sales(summary.sales_by_product(), products)
+    return snapshot_from_parts(sales, summary.receipts, refund_totals(refunds),
                                payout_totals(payouts))
 
 
-def cash_drains(lines: DataFrame, products: DataFrame, refunds: DataFrame,
+def cash_drains(lines, products: DataFrame, refunds: DataFrame,
                 payouts: DataFrame) -> DataFrame:
     """Discounts, refunds and processor fees per merchant, ranked by amount."""
-    discounts = (costed_sales(lines, products, by=("product_id",))
+    discounts = (weight_sales(summarize(lines).sales_by_product(), products)
                  .groupBy(MERCHANT).agg(sum0(weighted("disc")).alias("discounts")))
     totals = (discounts.join(refund_totals(refunds), MERCHANT, "left")
               .join(payout_totals(payouts), MERCHANT, "left")
@@ -116,14 +118,17 @@ def cash_drain_report_from(drains: DataFrame, lowest: DataFrame) -> DataFrame:
                  F.lit(" to improve cash flow")).alias("action"))
 
 
-def cash_drain_report(lines: DataFrame, products: DataFrame, refunds: DataFrame,
+def cash_drain_report(lines, products: DataFrame, refunds: DataFrame,
                       payouts: DataFrame) -> DataFrame:
-    return cash_drain_report_from(cash_drains(lines, products, refunds, payouts),
-                                  lowest_margin_skus(lines, products))
+    summary = summarize(lines)
+    return cash_drain_report_from(cash_drains(summary, products, refunds, payouts),
+                                  lowest_margin_skus(summary, products))
 
 
-def sales_period(lines: DataFrame) -> DataFrame:
+def sales_period(lines) -> DataFrame:
     """First and last sale day and the calendar days between them, per merchant."""
+    if not isinstance(lines, DataFrame):
+        return lines.period()
     return (lines.groupBy(MERCHANT)
             .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
             .withColumn("days", (F.datediff("last_day", "first_day") + 1).cast("int")))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
-from tillflow.operators.margins import costed_sales
-from tillflow.operators.reports import payout_totals, refund_totals, sales_period
+from tillflow.operators.margins import weight_sales
+from tillflow.operators.reports import payout_totals, refund_totals
+from tillflow.operators.summary import summarize
 
 
-def sales_drop_scenario(lines: DataFrame, products: DataFrame, refunds: DataFrame,
+def sales_drop_scenario(lines, products: DataFrame, refunds: DataFrame,
                         payouts: DataFrame, merchants: DataFrame | None = None,
                         drops: tuple[int, ...] = (10,)) -> DataFrame:
     """Monthly contribution before and after each sales drop, with burn and runway.
@@ -20,13 +21,14 @@ def sales_drop_scenario(lines: DataFrame, products: DataFrame, refunds: DataFram
     contribution) when that burn is positive and both figures are known.
     Lines of unknown cost add no profit; their count is reported.
     """
-    sales = costed_sales(lines, products, by=("product_id",))
+    summary = summarize(lines)
+    sales = weight_sales(summary.sales_by_product(), products)
     per_merchant = sales.groupBy(MERCHANT).agg(
         F.coalesce(F.sum("gp"), F.lit(0)).alias("gp"),
         F.sum(F.col("n_lines") * (F.col("mult") - F.col("costed"))).cast("bigint")
         .alias("unknown_cost_lines"))
     joined = (per_merchant
-              .join(sales_period(lines).select(MERCHANT, "days"), MERCHANT, "left")
+              .join(summary.period().select(MERCHANT, "days"), MERCHANT, "left")
               .join(refund_totals(refunds), MERCHANT, "left")
               .join(payout_totals(payouts).select(MERCHANT, "processor_fees"), MERCHANT, "left"))
     if merchants is not None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
 from tillflow.operators import clearance, margins, reorder, reports
+from tillflow.operators.summary import LineSummary
 from tillflow.session import join_path, new_run_dir
 from tillflow.sources.tables import read_pos_tables, read_table
 
@@ -32,7 +33,12 @@ def _save(df: DataFrame, out: str, name: str) -> DataFrame:
 
 def run_nightly(lines: DataFrame, products: DataFrame, refunds: DataFrame, payouts: DataFrame,
                 merchants: DataFrame | None, out: str) -> DataFrame:
-    """Write every answer under ``out`` and return the overview read back."""
+    """Write every answer under ``out`` and return the overview read back.
+
+    The sale lines are summarized once and saved; every answer is derived
+    from that summary, so the line table is scanned a single time.
+    """
+    lines = LineSummary.of(lines).save(join_path(out, "line_summary"))
     snapshot = _save(reports.executive_snapshot(lines, products, refunds, payouts), out,
                      "executive_snapshot")
     drains = _save(reports.cash_drains(lines, products, refunds, payouts), out, "cash_drains")
@@ -42,7 +48,7 @@ def run_nightly(lines: DataFrame, products: DataFrame, refunds: DataFrame, payou
     summary = _save(reorder.reorder_summary_from(plan, reorder.budgets_for(lines, merchants)),
                     out, "reorder_summary")
     estimate = _save(clearance.clearance_estimate(lines, products), out, "clearance_estimate")
-    total = _save(clearance.clearance_total_from(estimate, lines.select(MERCHANT).distinct()),
+    total = _save(clearance.clearance_total_from(estimate, lines.sellers()),
                   out, "clearance_total")
     overview = (snapshot.select(MERCHANT, "transactions", "gross_sales", "card_sales",
                                 "cash_sales", "refunds", "processor_fees")
