@@ -77,25 +77,34 @@ def merchant_budgets(merchants: DataFrame | None, default=DEFAULT_BUDGET) -> Dat
     return merchants.select(MERCHANT, money(F.col("reorder_budget")).alias("budget"))
 
 
-_FOLD = """
+_ITEM = ("struct<rank:int,qty:bigint,product_id:string,product_name:string,"
+         "cogs:decimal(18,2),gp:decimal(18,2),sold:bigint>")
+
+_FOLD = f"""
 aggregate(
   items,
-  named_struct('rem', rem0, 'buys', CAST(array() AS array<struct<rank:int,qty:bigint>>)),
+  named_struct('rem', rem0, 'buys', CAST(array() AS array<{_ITEM}>)),
   (acc, x) -> IF(least(x.target, acc.rem div x.cogs_c) > 0,
     named_struct(
       'rem', acc.rem - least(x.target, acc.rem div x.cogs_c) * x.cogs_c,
       'buys', concat(acc.buys, array(named_struct(
-                 'rank', x.rank, 'qty', least(x.target, acc.rem div x.cogs_c))))),
+                 'rank', x.rank, 'qty', least(x.target, acc.rem div x.cogs_c),
+                 'product_id', x.product_id, 'product_name', x.product_name,
+                 'cogs', x.cogs, 'gp', x.gp, 'sold', x.sold)))),
     acc)
 ).buys
 """
 
+_PLAN_FIELDS = ["rank", "buy", "product_id", "product_name", "cogs", "gp", "qty"]
+
 
 def plan_purchases(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Purchases from ranked products that carry ``budget`` and ``days``.
 
     ``keys`` identify one walk (the merchant, plus the budget for a sweep).
-    Returns the ranked rows that are bought, with ``suggested_qty``.
+    Returns the bought products with ``buy`` units.  One aggregation per walk
+    gathers the fully bought prefix and the affordable tail together, so the
+    ranking is computed once.
     """
     walk = Window.partitionBy(*keys).orderBy("rank")
     whole = Window.partitionBy(*keys)
@@ -111,21 +120,31 @@ def plan_purchases(ranked: DataFrame, keys: list[str]) -> DataFrame:
             .withColumn("in_full", F.col("cum") <= F.col("budget_c"))
             .withColumn("rem0", F.col("budget_c") - F.coalesce(
                 F.max(F.when(F.col("in_full"), F.col("cum"))).over(whole), F.lit(0))))
-    full = cand.where(F.col("in_full")).select(*keys, "rank", F.col("target").alias("buy"))
-    tail = (cand.where(~F.col("in_full") & (F.col("cogs_c") <= F.col("rem0")))
-            .groupBy(*keys)
-            .agg(F.first("rem0").alias("rem0"),
-                 F.array_sort(F.collect_list(F.struct(
-                     F.col("rank"), F.col("cogs_c"), F.col("target")))).alias("items")))
-    folded = (tail.select(*keys, F.explode(F.expr(_FOLD)).alias("b"))
-              .select(*keys, F.col("b.rank").alias("rank"), F.col("b.qty").alias("buy")))
-    return full.unionByName(folded)
+    def item(qty_col: str):
+        return F.struct(F.col("rank"), F.col(qty_col).alias("qty"), F.col("product_id"),
+                        F.col("product_name"), F.col("cogs"), F.col("gp"),
+                        F.col("qty").alias("sold"))
+
+    in_tail = ~F.col("in_full") & (F.col("cogs_c") <= F.col("rem0"))
+    grouped = cand.groupBy(*keys).agg(
+        F.first("rem0").alias("rem0"),
+        F.array_sort(F.collect_list(F.when(F.col("in_full"), item("target")))).alias("full"),
+        F.array_sort(F.collect_list(F.when(in_tail, F.struct(
+            F.col("rank"), F.col("cogs_c"), F.col("target"), F.col("product_id"),
+            F.col("product_name"), F.col("cogs"), F.col("gp"),
+            F.col("qty").alias("sold"))))).alias("items"))
+    bought = grouped.select(*keys, F.explode(F.concat(
+        F.col("full").cast(f"array<{_ITEM}>"), F.expr(_FOLD))).alias("b"))
+    return bought.select(*keys, F.col("b.rank").alias("rank"), F.col("b.qty").alias("buy"),
+                         F.col("b.product_id").alias("product_id"),
+                         F.col("b.product_name").alias("product_name"),
+                         F.col("b.cogs").alias("cogs"), F.col("b.gp").alias("gp"),
+                         F.col("b.sold").alias("qty"))
 
 
 def plan_rows(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Plan rows with step numbers, spend and weekly profit uplift."""
-    buys = plan_purchases(ranked, keys)
-    rows = buys.join(ranked, keys + ["rank"], "inner")
+    rows = plan_purchases(ranked, keys)
     uplift_c = div_half_even(F.col("buy") * cents(F.col("gp")),
                              F.greatest(F.lit(1), F.col("qty")))
     step = F.row_number().over(Window.partitionBy(*keys).orderBy("rank"))

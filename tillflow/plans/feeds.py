@@ -17,6 +17,7 @@ from tillflow.operators import reorder, reports, settlement
 from tillflow.schemas import CANONICAL_LINE_COLUMNS
 from tillflow.session import join_path, new_run_dir
 from tillflow.sources.provider_pages import scan_provider_records as scan_records
+from tillflow.sources.sinks import write_by_merchant
 from tillflow.sources.tables import read_table
 
 
@@ -28,12 +29,6 @@ def _merchants(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "merchants")
 
 
-def write_by_merchant(df: DataFrame, path: str) -> None:
-    """Replace the partitions of the merchants present in ``df``; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MERCHANT).parquet(path))
-
-
 def write_feed(lines: DataFrame, catalog: DataFrame | None, provider: str, out_root: str) -> None:
     """Write a feed's lines, catalog and stand-in payouts under ``out_root``."""
     spark = lines.sparkSession

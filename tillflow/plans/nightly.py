@@ -1,10 +1,11 @@
 """The nightly job: all four cash questions for every merchant in one run.
 
-It writes each answer as its own table partitioned by merchant (snapshot,
-drains, lowest margins, reorder plan and summary, clearance estimate and
-total), then joins the written answers into one overview row per merchant.
-Every table is overwritten whole on each run, so a rerun replaces each
-merchant's results and never appends.  Derived answers are built from the
+It writes each answer as its own table (snapshot, drains, lowest margins,
+reorder plan and summary, clearance estimate and total), then joins the
+written answers into one overview row per merchant.  Every table is
+overwritten whole on each run, so a rerun replaces each merchant's results
+and never appends; the tables are not split into per-merchant folders, which
+would multiply small files.  Derived answers are built from the
 written tables, which also cuts the lineage of the long plan.
 """
 
@@ -25,9 +26,9 @@ OVERVIEW_COLUMNS = ["merchant_id", "transactions", "gross_sales", "card_sales",
 
 
 def _save(df: DataFrame, out: str, name: str) -> DataFrame:
+    """Overwrite one answer table whole; every merchant's rows are replaced."""
     path = join_path(out, name)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(MERCHANT).parquet(path))
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
