@@ -134,50 +134,46 @@ def parse_rows(headers: DataFrame) -> DataFrame:
                            *[F.col(f"raw.raw_{c}").alias(f"raw_{c}") for c in all_cols])
 
 
-def _table_columns(kind: str) -> list[str]:
-    return REQUIRED_COLUMNS[kind] + OPTIONAL_COLUMNS[kind]
+ALL_COLUMNS = sorted({c for k in KINDS for c in kind_columns(k)})
 
 
-def typed_rows(rows: DataFrame, kind: str) -> DataFrame:
-    """Rows of one kind typed into that kind's columns, with a per-row bad flag and bad cells."""
-    mine = rows.where(F.col("kind") == kind)
+def typed_uploads(uploads: DataFrame) -> DataFrame:
+    """Every data row of every upload, parsed once and typed for its kind.
+
+    Columns: upload_id, merchant_id, kind, accepted, row_number, a typed value
+    for every column any kind has (null outside the row's kind), and
+    ``bad_cells``, the (column_name, value) pairs of the row's kind columns
+    that hold text but do not convert.
+    """
+    headers = parse_headers(uploads)
+    rows = parse_rows(headers).join(headers.select("upload_id", "accepted"), "upload_id")
     typed, bad_cells = [], []
-    for c in kind_columns(kind):
+    for c in ALL_COLUMNS:
+        member = F.col("kind").isin(*[k for k in KINDS if c in kind_columns(k)])
         v = F.col(f"raw_{c}")
         value, bad = _typed(c, v)
-        is_bad = ~_is_na(v) & bad
-        typed.append(F.when(~_is_na(v) & ~bad, value).alias(c))
-        bad_cells.append(F.when(is_bad, F.struct(F.lit(c).alias("column_name"),
-                                                 v.alias("value"))))
-    return mine.select("upload_id", MERCHANT, "row_number", *typed,
+        typed.append(F.when(member & ~_is_na(v) & ~bad, value).alias(c))
+        bad_cells.append(F.when(member & ~_is_na(v) & bad,
+                                F.struct(F.lit(c).alias("column_name"), v.alias("value"))))
+    return rows.select("upload_id", MERCHANT, "kind", "accepted", "row_number", *typed,
                        F.filter(F.array(*bad_cells), lambda x: x.isNotNull()).alias("bad_cells"))
 
 
-def csv_bad_rows(uploads: DataFrame) -> DataFrame:
+def csv_bad_rows(uploads: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Quarantine: every cell of an accepted upload that does not convert to its type."""
-    headers = parse_headers(uploads).where(F.col("accepted"))
-    rows = parse_rows(headers)
-    parts = []
-    for kind in KINDS:
-        t = typed_rows(rows, kind)
-        parts.append(t.select("upload_id", "row_number", F.explode("bad_cells").alias("b"))
-                     .select("upload_id", "row_number", "b.column_name", "b.value"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def upload_status(uploads: DataFrame) -> DataFrame:
+    typed = typed_uploads(uploads) if typed is None else typed
+    return (typed.where(F.col("accepted"))
+            .select("upload_id", "row_number", F.explode("bad_cells").alias("b"))
+            .select("upload_id", "row_number", "b.column_name", "b.value"))
+
+
+def upload_status(uploads: DataFrame, typed: DataFrame | None = None) -> DataFrame:
     """Per upload: rejected, loaded or superseded, with data rows and rows holding a bad cell."""
     headers = parse_headers(uploads)
-    rows = parse_rows(headers)
-    counts = None
-    for kind in KINDS:
-        t = typed_rows(rows, kind).groupBy("upload_id").agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.size("bad_cells") > 0, F.lit(1))).alias("bad_rows"))
-        counts = t if counts is None else counts.unionByName(t)
+    typed = typed_uploads(uploads) if typed is None else typed
+    counts = typed.groupBy("upload_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.size("bad_cells") > 0, F.lit(1))).alias("bad_rows"))
     newest = Window.partitionBy(MERCHANT, "kind").orderBy(
         F.col("uploaded_at").desc(), F.col("upload_id").desc())
     accepted = headers.where(F.col("accepted")).select(
@@ -193,16 +189,17 @@ def upload_status(uploads: DataFrame) -> DataFrame:
                       F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows"))
 
 
-def loaded_tables(uploads: DataFrame, status: DataFrame | None = None) -> dict[str, DataFrame]:
+def loaded_tables(uploads: DataFrame, status: DataFrame | None = None,
+                  typed: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four tables as the loaded uploads define them, keyed by upload kind.
 
     Each merchant's table is exactly the rows of its loaded file for that kind.
     """
-    status = upload_status(uploads) if status is None else status
+    typed = typed_uploads(uploads) if typed is None else typed
+    status = upload_status(uploads, typed) if status is None else status
     loaded = status.where(F.col("status") == "loaded").select("upload_id")
-    headers = parse_headers(uploads).join(loaded, "upload_id", "left_semi")
-    rows = parse_rows(headers)
-    return {kind: typed_rows(rows, kind).select(MERCHANT, *kind_columns(kind))
+    rows = typed.join(loaded, "upload_id", "left_semi")
+    return {kind: rows.where(F.col("kind") == kind).select(MERCHANT, *kind_columns(kind))
             for kind in KINDS}
 
 
