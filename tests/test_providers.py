@@ -159,3 +159,161 @@ def test_scan_counts_records(spark, request, which):
             want[(p.page_id, i)] += 1
     got = Counter((r.page_id, r.position) for r in feeds.scan_provider_records(spark, root).collect())
     assert got == want
+
+
+def _window_day(provider, rec):
+    if provider == "stripe":
+        created = rec.get("created") if isinstance(rec, dict) else None
+        if created is None:
+            return None
+        return datetime.date(1970, 1, 1) + datetime.timedelta(days=created // 86400)
+    field = "timestamp" if provider == "sumup" else "created_at"
+    return _day(rec.get(field) if isinstance(rec, dict) else None)
+
+
+SALES = {"square": ("orders", "orders"), "stripe": ("charges", "data"),
+         "shopify": ("orders", "orders"), "sumup": ("transactions", None)}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_filter_period_matches_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    pages = spark.read.parquet(f"{root}/provider_pages.parquet").collect()
+    want = Counter()
+    for provider, (entity, key) in SALES.items():
+        for p, i, rec in _records(pages, provider, entity, key):
+            day = _window_day(provider, rec)
+            if day is not None and p.period_start <= day <= p.period_end:
+                want[(p.page_id, i, p.merchant_id, provider, _get(rec, "id"), day)] += 1
+    got = Counter(tuple(r) for r in feeds.filter_period(spark, root).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_square_location_filter_matches_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    pages = spark.read.parquet(f"{root}/provider_pages.parquet").collect()
+    merchants = {r.merchant_id: r.square_location_id
+                 for r in spark.read.parquet(f"{root}/merchants.parquet").collect()}
+    first_pages = {}
+    for p in pages:
+        if p.provider == "square" and p.entity == "locations":
+            if p.merchant_id not in first_pages or p.page_id < first_pages[p.merchant_id].page_id:
+                first_pages[p.merchant_id] = p
+    listed = {}
+    for m, p in first_pages.items():
+        for page, i, rec in _records([p], "square", "locations", "locations"):
+            if i == 0:
+                listed[m] = _get(rec, "id")
+    want = Counter()
+    for p, i, o in _records(pages, "square", "orders", "orders"):
+        loc = merchants.get(p.merchant_id) or listed.get(p.merchant_id)
+        source = _get(_get(o, "source", {}), "name")
+        if loc is not None and o.get("location_id") == loc and source in (
+                "SQUARE_POS", "EXTERNAL_API", "ECOMMERCE_API"):
+            want[(p.page_id, i, p.merchant_id, o.get("id"), o.get("location_id"), source)] += 1
+    got = Counter(tuple(r) for r in feeds.square_location_filter(spark, root).collect())
+    assert got == want
+
+
+def square_product_rows(pages):
+    for p, i, o in _records(pages, "square", "objects", "objects"):
+        if o.get("type") != "ITEM":
+            continue
+        data = _get(o, "item_data", {})
+        variations = _get(data, "variations", [])
+        amount = 0
+        if variations:
+            amount = _get(_get(_get(variations[0], "item_variation_data", {}), "price_money", {}),
+                          "amount", 0)
+        yield (p.merchant_id, p.page_id, i, o.get("id"), _get(data, "name", "Unknown"),
+               _get(data, "category_name", "Unknown"), _r(0), _r(Decimal(amount) / 100))
+
+
+def shopify_product_rows(pages):
+    for p, i, prod in _records(pages, "shopify", "products", "products"):
+        for j, v in enumerate(_get(prod, "variants", [])):
+            yield (p.merchant_id, p.page_id, i, j, v.get("id"), _get(prod, "title", "Unknown"),
+                   _get(prod, "product_type", "Unknown"), _r(0),
+                   Decimal(str(_get(v, "price", 0))))
+
+
+def stripe_catalog_rows(pages):
+    prices = [(p.merchant_id, pr) for p, _, pr in _records(pages, "stripe", "prices", "data")]
+    for p, i, prod in _records(pages, "stripe", "products", "data"):
+        for m, pr in prices:
+            if m == p.merchant_id and pr.get("product") is not None and pr.get("product") == prod.get("id"):
+                yield (p.merchant_id, p.page_id, i, prod.get("id"), _get(prod, "name", "Unknown"),
+                       _get(_get(prod, "metadata", {}), "category", "Unknown"), _r(0),
+                       _r(Decimal(_get(pr, "unit_amount", 0)) / 100))
+
+
+def stripe_fee_rows(pages):
+    for p, i, c in _records(pages, "stripe", "charges", "data"):
+        fee = c.get("application_fee_amount")
+        if fee:
+            value = _r(Decimal(fee) / 100)
+        else:
+            value = _r(Decimal(_get(c, "amount", 0)) / 100 * Decimal("0.029") + Decimal("0.30"))
+        yield (p.page_id, i, p.merchant_id, c.get("id"), value)
+
+
+def allocation_rows(pages):
+    for p, i, o in _records(pages, "shopify", "orders", "orders"):
+        items = _get(o, "line_items", [])
+        grosses = [Decimal(str(_get(li, "price", 0))) * _get(li, "quantity", 1) for li in items]
+        od = Decimal(str(_get(o, "total_discounts", 0)))
+        for j, g in enumerate(grosses):
+            sub = o.get("subtotal_price")
+            if sub is None:
+                subtotal = g
+            elif Decimal(str(sub)) == 0:
+                subtotal = sum(grosses, Decimal(0))
+            else:
+                subtotal = Decimal(str(sub))
+            yield (p.page_id, i, j, p.merchant_id, o.get("id"), _r(g), _r(subtotal),
+                   _r(od * g / subtotal) if g > 0 else _r(0))
+
+
+MORE = {"square_products": square_product_rows, "shopify_products": shopify_product_rows,
+        "stripe_catalog": stripe_catalog_rows, "stripe_charge_fees": stripe_fee_rows,
+        "shopify_discount_allocation": allocation_rows}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_catalogs_fees_and_allocation_match_python(spark, request, which, name):
+    root = request.getfixturevalue(which)
+    pages = spark.read.parquet(f"{root}/provider_pages.parquet").collect()
+    want = Counter(MORE[name](pages))
+    got = Counter(tuple(r) for r in getattr(feeds, name)(spark, root).collect())
+    assert got == want
+
+
+SCHEDULES = {"square": ("0.029", "0.30", False, True, 1), "stripe": ("0.029", "0.30", False, False, 2),
+             "shopify": ("0.029", "0.30", False, False, 1), "sumup": ("0.0195", "0.25", True, True, 1)}
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_provider_settlement_matches_python(spark, request, which):
+    root = request.getfixturevalue(which)
+    lines = feeds.pv.provider_feed_lines(spark.read.parquet(f"{root}/provider_pages.parquet"),
+                                         spark.read.parquet(f"{root}/merchants.parquet")).collect()
+    days = {}
+    for r in lines:
+        if r.payment_type != "CARD" or r.date is None:
+            continue
+        key = (r.merchant_id, r.provider, r.date)
+        vol, n = days.get(key, (Decimal(0), 0))
+        tips = r.tip_amount if SCHEDULES[r.provider][3] else 0
+        days[key] = (vol + r.line_total + tips, n + 1)
+    want = Counter()
+    for (m, provider, day), (vol, n) in days.items():
+        rate, fixed, per_line, _, lag = SCHEDULES[provider]
+        if vol <= 0:
+            continue
+        fee = vol * Decimal(rate) + Decimal(fixed) * (n if per_line else 1)
+        want[(m, provider, day, _r(vol), _r(fee), _r(vol - fee),
+              day + datetime.timedelta(days=lag))] += 1
+    got = Counter(tuple(r) for r in feeds.provider_daily_settlement(spark, root).collect())
+    assert got == want

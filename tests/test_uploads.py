@@ -147,3 +147,28 @@ def test_saved_tables_round_trip(spark, odd, scratch, fmt):
 def test_loading_a_missing_table_names_it(spark, scratch):
     with pytest.raises(saved.MissingTableError, match="refund_log"):
         saved.load_table(spark, scratch, "refund_log")
+
+
+def test_merchant_status_matches_python(spark, odd):
+    uploads = read_table(spark, odd, "csv_uploads").collect()
+    _, _, status = _reference(uploads)
+    want = {}
+    for u in uploads:
+        rec = want.setdefault(u.merchant_id, {"rows": {k: 0 for k in KINDS}, "loaded": set(),
+                                             "rejected": 0})
+        rows, _, st = status[u.upload_id]
+        if st == "rejected":
+            rec["rejected"] += 1
+        if st == "loaded":
+            rec["rows"][u.kind] = rows
+            rec["loaded"].add(u.kind)
+    got = {r.merchant_id: r for r in
+           cu.merchant_upload_status(read_table(spark, odd, "csv_uploads")).collect()}
+    assert set(got) == set(want)
+    for m, rec in want.items():
+        r = got[m]
+        assert [r.transactions_rows, r.refunds_rows, r.payouts_rows, r.products_rows] == [
+            rec["rows"][k] for k in KINDS]
+        assert r.rejected_files == rec["rejected"]
+        assert list(r.missing) == [k for k in KINDS if k not in rec["loaded"]]
+        assert r.complete == (len(rec["loaded"]) == 4)
