@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from tillflow import MERCHANT
 from tillflow.functions.money import money, sum0
 
-TILL_COLUMNS = ["merchant_id", "date", "transaction_id", "line_no", "product_id", "product_name",
-                "category", "quantity", "unit_price", "gross_sales", "discount", "net_sales",
-                "tax", "line_total", "payment_type", "tip_amount"]
-
-
 def attach_cogs(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Left join each line to its catalog rows, bringing only ``cogs``.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
-from tillflow.functions.money import EXACT, cents, div_half_even, from_cents, money, round_money
+from tillflow.functions.money import EXACT, div_half_even, from_cents, money, round_money
 from tillflow.schemas import CANONICAL_LINE_COLUMNS, MONEY
 from tillflow.sources.provider_pages import provider_records
 

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
 from tillflow.functions.money import EXACT, ceil_div, cents, div_half_even, from_cents, money
-from tillflow.operators.reports import sales_period
 from tillflow.operators.summary import summarize
 
 DEFAULT_BUDGET = 500
