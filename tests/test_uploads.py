@@ -172,3 +172,14 @@ def test_merchant_status_matches_python(spark, odd):
         assert r.rejected_files == rec["rejected"]
         assert list(r.missing) == [k for k in KINDS if k not in rec["loaded"]]
         assert r.complete == (len(rec["loaded"]) == 4)
+
+
+def test_rejections_name_missing_and_available_columns(spark, odd, scratch):
+    uploads_df = read_table(spark, odd, "csv_uploads")
+    jobs.ingest_uploads(uploads_df, scratch)
+    rejected = spark.read.parquet(f"{scratch}/rejected_files").collect()
+    status = {r.upload_id: r.status for r in spark.read.parquet(f"{scratch}/upload_status").collect()}
+    assert {r.upload_id for r in rejected} == {u for u, s in status.items() if s == "rejected"}
+    for r in rejected:
+        assert r.missing and all(m in r.message for m in r.missing)
+        assert all(a in r.message for a in r.available)

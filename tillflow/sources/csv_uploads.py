@@ -83,6 +83,16 @@ def parse_headers(uploads: DataFrame) -> DataFrame:
             .withColumn("accepted", F.size("missing") == 0))
 
 
+def rejected_files(uploads: DataFrame) -> DataFrame:
+    """Files missing a required column, with a message naming missing and available columns."""
+    headers = parse_headers(uploads).where(~F.col("accepted"))
+    available = F.filter(F.col("names"), lambda h: h.isNotNull())
+    return headers.select(
+        "upload_id", MERCHANT, "kind", "file_name", "missing", available.alias("available"),
+        F.concat(F.lit("missing required columns: "), F.array_join("missing", ", "),
+                 F.lit("; available columns: "), F.array_join(available, ", ")).alias("message"))
+
+
 def csv_header_check(uploads: DataFrame) -> DataFrame:
     """One row per upload: required columns missing, extra columns, accepted."""
     return parse_headers(uploads).select("upload_id", MERCHANT, "kind", "missing", "extra",
