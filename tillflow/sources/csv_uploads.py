@@ -147,6 +147,10 @@ def parse_rows(headers: DataFrame) -> DataFrame:
 ALL_COLUMNS = sorted({c for k in KINDS for c in kind_columns(k)})
 
 
+HEADER_COLUMNS = ["upload_id", MERCHANT, "kind", "file_name", "uploaded_at", "names", "missing",
+                  "extra", "accepted"]
+
+
 def typed_uploads(uploads: DataFrame) -> DataFrame:
     """Every data row of every upload, parsed once and typed for its kind.
 
@@ -177,9 +181,14 @@ def csv_bad_rows(uploads: DataFrame, typed: DataFrame | None = None) -> DataFram
             .select("upload_id", "row_number", "b.column_name", "b.value"))
 
 
-def upload_status(uploads: DataFrame, typed: DataFrame | None = None) -> DataFrame:
-    """Per upload: rejected, loaded or superseded, with data rows and rows holding a bad cell."""
-    headers = parse_headers(uploads)
+def upload_status(uploads: DataFrame | None, typed: DataFrame | None = None,
+                  headers: DataFrame | None = None) -> DataFrame:
+    """Per upload: rejected, loaded or superseded, with data rows and rows holding a bad cell.
+
+    ``typed`` and ``headers`` may be given already parsed (for example from a
+    staging table); otherwise they are parsed from ``uploads``.
+    """
+    headers = parse_headers(uploads) if headers is None else headers
     typed = typed_uploads(uploads) if typed is None else typed
     counts = typed.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows"),
