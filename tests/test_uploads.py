@@ -52,7 +52,7 @@ def _valid_date(v):
         return False
 
 
-def _reference(uploads):
+def _plain_reading(uploads):
     header_rows, bad_cells, status = [], [], {}
     accepted = {}
     for u in uploads:
@@ -97,7 +97,7 @@ def upload_root(request):
 
 def test_header_bad_cells_and_status_match_python_reading(spark, upload_root):
     uploads_df = read_table(spark, upload_root, "csv_uploads")
-    header_rows, bad_cells, status = _reference(uploads_df.collect())
+    header_rows, bad_cells, status = _plain_reading(uploads_df.collect())
     got_headers = [(r.upload_id, r.merchant_id, r.kind, list(r.missing), list(r.extra), r.accepted)
                    for r in cu.csv_header_check(uploads_df).collect()]
     assert sorted(got_headers) == sorted(header_rows)
@@ -151,7 +151,7 @@ def test_loading_a_missing_table_names_it(spark, scratch):
 
 def test_merchant_status_matches_python(spark, odd):
     uploads = read_table(spark, odd, "csv_uploads").collect()
-    _, _, status = _reference(uploads)
+    _, _, status = _plain_reading(uploads)
     want = {}
     for u in uploads:
         rec = want.setdefault(u.merchant_id, {"rows": {k: 0 for k in KINDS}, "loaded": set(),
