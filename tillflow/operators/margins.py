@@ -133,6 +133,25 @@ def sku_margins(lines, products: DataFrame) -> DataFrame:
                         .otherwise(F.lit(0.0))))
 
 
+def category_margin_mix(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Revenue, gross profit, margin fraction and sale lines per merchant and category.
+
+    Shows which categories carry a merchant's margin.  Lines are summed per
+    (product id, category) before the catalog join, like every margin report.
+    """
+    sales = costed_sales(lines, products, by=("product_id", "category"))
+    per = sales.groupBy(MERCHANT, "category").agg(
+        money(F.coalesce(F.sum(weighted("net")), F.lit(0))).alias("revenue"),
+        money(F.coalesce(F.sum("gp"), F.lit(0))).alias("gp"),
+        F.sum(weighted("n_lines")).cast("bigint").alias("lines"))
+    return per.select(
+        MERCHANT, "category", "revenue", "gp",
+        F.when(F.col("revenue") > 0,
+               F.col("gp").cast("double") / F.col("revenue").cast("double"))
+        .otherwise(F.lit(0.0)).alias("margin_pct"),
+        "lines")
+
+
 def lowest_margin_skus(lines, products: DataFrame, k: int = 5) -> DataFrame:
     """The k products with the smallest margin per merchant, ranked.
 

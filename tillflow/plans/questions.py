@@ -170,3 +170,8 @@ def merchant_briefs(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     return briefs.merchant_briefs(t.lines, t.products, t.refunds, t.payouts,
                                   read_table(spark, root, "merchants"))
+
+
+def category_margin_mix(spark: SparkSession, root: str) -> DataFrame:
+    t = read_pos_tables(spark, root)
+    return margins.category_margin_mix(t.lines, t.products)
