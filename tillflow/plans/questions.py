@@ -9,10 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import (advice, approx, briefs, clearance, margins, pricing, reorder,
-                                reports,
-                                sampling,
-                                scenarios, settlement)
+from tillflow.operators import (advice, approx, briefs, clearance, margins, pricing, refunds,
+                                reorder, reports, sampling, scenarios, settlement)
 from tillflow.sources.tables import read_pos_tables, read_table
 
 
@@ -175,3 +173,8 @@ def merchant_briefs(spark: SparkSession, root: str) -> DataFrame:
 def category_margin_mix(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     return margins.category_margin_mix(t.lines, t.products)
+
+
+def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    t = read_pos_tables(spark, root)
+    return refunds.refund_rate_by_product(t.lines, t.refunds)
