@@ -317,3 +317,45 @@ def test_provider_settlement_matches_python(spark, request, which):
               day + datetime.timedelta(days=lag))] += 1
     got = Counter(tuple(r) for r in feeds.provider_daily_settlement(spark, root).collect())
     assert got == want
+
+
+def _kept_orders(pages, merchants_rows):
+    """(page_id, position) of square orders passing the window and location rules."""
+    merchants = {r.merchant_id: r.square_location_id for r in merchants_rows}
+    first_pages = {}
+    for p in pages:
+        if p.provider == "square" and p.entity == "locations":
+            if p.merchant_id not in first_pages or p.page_id < first_pages[p.merchant_id].page_id:
+                first_pages[p.merchant_id] = p
+    listed = {m: _get(rec, "id") for m, p in first_pages.items()
+              for _, i, rec in _records([p], "square", "locations", "locations") if i == 0}
+    kept = set()
+    for p, i, o in _records(pages, "square", "orders", "orders"):
+        day = _window_day("square", o)
+        loc = merchants.get(p.merchant_id) or listed.get(p.merchant_id)
+        source = _get(_get(o, "source", {}), "name")
+        if (day is not None and p.period_start <= day <= p.period_end and loc is not None
+                and o.get("location_id") == loc
+                and source in ("SQUARE_POS", "EXTERNAL_API", "ECOMMERCE_API")):
+            kept.add((p.page_id, i))
+    return kept
+
+
+def _in_window(pages, provider):
+    entity, key = SALES[provider]
+    return {(p.page_id, i) for p, i, rec in _records(pages, provider, entity, key)
+            if (d := _window_day(provider, rec)) is not None and p.period_start <= d <= p.period_end}
+
+
+@pytest.mark.parametrize("provider", ["square", "stripe", "shopify", "sumup"])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feed_ingest_equals_filtered_normalized_lines(spark, request, which, provider):
+    root = request.getfixturevalue(which)
+    pages = spark.read.parquet(f"{root}/provider_pages.parquet").collect()
+    if provider == "square":
+        keep = _kept_orders(pages, spark.read.parquet(f"{root}/merchants.parquet").collect())
+    else:
+        keep = _in_window(pages, provider)
+    want = Counter(r for r in CASES[f"{provider}_transactions"](pages) if (r[0], r[1]) in keep)
+    got = Counter(tuple(r) for r in getattr(feeds, f"{provider}_feed_ingest")(spark, root).collect())
+    assert got == want
