@@ -359,3 +359,57 @@ def test_feed_ingest_equals_filtered_normalized_lines(spark, request, which, pro
     want = Counter(r for r in CASES[f"{provider}_transactions"](pages) if (r[0], r[1]) in keep)
     got = Counter(tuple(r) for r in getattr(feeds, f"{provider}_feed_ingest")(spark, root).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_provider_catalog_is_union_of_catalogs(spark, request, which):
+    root = request.getfixturevalue(which)
+    pages = spark.read.parquet(f"{root}/provider_pages.parquet").collect()
+    want = Counter()
+    for r in square_product_rows(pages):
+        want[(r[0], "square") + r[3:]] += 1
+    for r in stripe_catalog_rows(pages):
+        want[(r[0], "stripe") + r[3:]] += 1
+    for r in shopify_product_rows(pages):
+        want[(r[0], "shopify") + r[4:]] += 1
+    got = Counter(tuple(r) for r in feeds.provider_catalog_ingest(spark, root).collect())
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_feeds_snapshot_matches_snapshot_sql_on_feed_outputs(spark, request, which, scratch):
+    from tillflow.operators import settlement, sql_reference
+    from tillflow.schemas import CANONICAL_LINE_COLUMNS
+    from .oracle import assert_matches_sql
+    root = request.getfixturevalue(which)
+    pages = spark.read.parquet(f"{root}/provider_pages.parquet")
+    lines = feeds.pv.provider_feed_lines(pages, spark.read.parquet(f"{root}/merchants.parquet"))
+    sellers = lines.select("merchant_id").distinct()
+    lines.select(*CANONICAL_LINE_COLUMNS).write.parquet(f"{scratch}/till_lines.parquet")
+    (spark.read.parquet(f"{root}/product_master.parquet").join(sellers, "merchant_id", "left_semi")
+     .write.parquet(f"{scratch}/product_master.parquet"))
+    settlement.provider_settlement(lines).write.parquet(f"{scratch}/card_payouts.parquet")
+    (spark.read.parquet(f"{root}/refund_log.parquet").limit(0)
+     .write.parquet(f"{scratch}/refund_log.parquet"))
+    assert_matches_sql(feeds.provider_feeds_snapshot(spark, root), scratch,
+                       sql_reference.load("executive_snapshot"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_square_cost_gap_counts(spark, request, which):
+    root = request.getfixturevalue(which)
+    pages = spark.read.parquet(f"{root}/provider_pages.parquet").collect()
+    ids = {(r.merchant_id, r.product_id) for r in
+           spark.read.parquet(f"{root}/product_master.parquet").collect() if r.product_id is not None}
+    lines, costed, items = Counter(), Counter(), Counter()
+    for r in square_rows(pages):
+        lines[r[3]] += 1
+        costed[r[3]] += (r[3], r[6]) in ids
+    for r in square_product_rows(pages):
+        items[r[0]] += 1
+    got = {r.merchant_id: r for r in feeds.square_products_cost_gap(spark, root).collect()}
+    assert set(got) == set(lines)
+    for m, r in got.items():
+        assert (r.lines, r.costed_lines, r.catalog_items) == (lines[m], costed[m], items[m])
+        if costed[m] == 0:
+            assert r.plan_rows == 0
