@@ -25,6 +25,24 @@ def test_briefs_one_per_merchant_in_its_language(spark, odd):
         assert r.brief.startswith(briefs.LABELS[expected]["title"])
     again = briefs.merchant_briefs(t.lines, t.products, t.refunds, t.payouts, merchants).collect()
     assert sorted(map(tuple, rows)) == sorted(map(tuple, again))
+    totals = {r.merchant_id: r for r in reports.business_totals(t.lines, t.refunds, t.payouts).collect()}
+    for r in rows:
+        tot = totals[r.merchant_id]
+        assert f"{tot.transactions:,}" in r.brief and f"€{tot.revenue:,.2f}" in r.brief
+        assert f"€{tot.refunds:,.2f}" in r.brief and f"€{tot.fees:,.2f}" in r.brief
+
+
+def test_provider_refund_samples_use_their_strides(spark, odd):
+    from tillflow.operators import sampling
+    lines = read_table(spark, odd, "till_lines")
+    n = {r.merchant_id: r["count"] for r in lines.groupBy("merchant_id").count().collect()}
+    for provider, (every, prefix) in sampling.SAMPLE_STRIDES.items():
+        rows = sampling.provider_refund_sample(lines, provider).collect()
+        per = defaultdict(int)
+        for r in rows:
+            assert r.refund_id.startswith(prefix)
+            per[r.merchant_id] += 1
+        assert dict(per) == {m: -(-c // every) for m, c in n.items()}
 
 
 def test_top_products_by_name(spark, odd):

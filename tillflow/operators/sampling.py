@@ -67,3 +67,9 @@ def fraction_refund_sample(lines: DataFrame, fraction: float = 0.05, seed: int =
             .where(F.col("n") <= target)
             .withColumn("i", (F.col("n") - 1).cast("bigint")))
     return _refund_shape(kept, prefix)
+
+
+def provider_refund_sample(lines: DataFrame, provider: str) -> DataFrame:
+    """Stand-in refunds under a provider's preset stride and refund id prefix."""
+    every, prefix = SAMPLE_STRIDES[provider]
+    return systematic_refund_sample(lines, every=every, prefix=prefix)
