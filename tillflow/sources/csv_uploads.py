@@ -158,7 +158,13 @@ def typed_uploads(uploads: DataFrame) -> DataFrame:
     for every column any kind has (null outside the row's kind), and
     ``bad_cells``, the (column_name, value) pairs of the row's kind columns
     that hold text but do not convert.
+
+    Files are spread over all cores by upload id first (an explicit count, so
+    adaptive execution does not fold a small table back into one task):
+    parsing is the costly step and one file's lines stay together.
     """
+    spark = uploads.sparkSession
+    uploads = uploads.repartition(spark.sparkContext.defaultParallelism, "upload_id")
     headers = parse_headers(uploads)
     rows = parse_rows(headers).join(headers.select("upload_id", "accepted"), "upload_id")
     typed, bad_cells = [], []
