@@ -139,8 +139,15 @@ def provider_daily_settlement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provider_feeds_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot of provider merchants from their feeds, own cost rows and stand-in payouts."""
-    lines = pv.provider_feed_lines(_pages(spark, root), _merchants(spark, root))
+    """Snapshot of provider merchants from their feeds, own cost rows and stand-in payouts.
+
+    The normalized feed lines are written once to a run folder; the snapshot,
+    its sellers and the stand-in payouts all read that table, so the saved
+    responses are parsed a single time.
+    """
+    out = join_path(new_run_dir(spark, "feeds-snapshot"), "provider_lines")
+    pv.provider_feed_lines(_pages(spark, root), _merchants(spark, root)).write.parquet(out)
+    lines = spark.read.parquet(out)
     canonical = lines.select(*CANONICAL_LINE_COLUMNS)
     sellers = canonical.select(MERCHANT).distinct()
     products = read_table(spark, root, "product_master").join(sellers, MERCHANT, "left_semi")
