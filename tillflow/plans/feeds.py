@@ -157,9 +157,15 @@ def provider_feeds_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def square_products_cost_gap(spark: SparkSession, root: str) -> DataFrame:
-    """How many square sale lines find a cost row, and the reorder plan that results."""
+    """How many square sale lines find a cost row, and the reorder plan that results.
+
+    The normalized lines are written once to a run folder and every count
+    reads that table.
+    """
     pages = _pages(spark, root)
-    lines = pv.square_lines(pv.square_orders(pages)).select(*CANONICAL_LINE_COLUMNS)
+    out = join_path(new_run_dir(spark, "square-cost-gap"), "square_lines")
+    pv.square_lines(pv.square_orders(pages)).select(*CANONICAL_LINE_COLUMNS).write.parquet(out)
+    lines = spark.read.parquet(out)
     sellers = lines.select(MERCHANT).distinct()
     products = read_table(spark, root, "product_master").join(sellers, MERCHANT, "left_semi")
     ids = products.where(F.col("product_id").isNotNull()).select(MERCHANT, "product_id").distinct()
