@@ -29,3 +29,12 @@ def test_overview_equals_single_answers_and_rerun_replaces(spark, odd, scratch):
                            u.remaining, u.first_product, tot[m].total)
     plan = spark.read.parquet(f"{scratch}/reorder_plan").count()
     assert plan == reorder.reorder_plan(t.lines, t.products, merchants).count()
+
+
+def test_overview_matches_reference_sql(spark, odd, scratch):
+    from tillflow.operators import sql_reference
+    from .oracle import assert_matches_sql
+    t = read_pos_tables(spark, odd)
+    overview = run_nightly(t.lines, t.products, t.refunds, t.payouts,
+                           read_table(spark, odd, "merchants"), scratch)
+    assert_matches_sql(overview, odd, sql_reference.load("merchant_overview"), tol=1e-7)
