@@ -73,7 +73,7 @@ def test_numbering_matches_window_row_number(spark, odd):
     keys = ["date", "transaction_id", "line_no", "product_id", "quantity", "discount", "tax",
             "line_total", "unit_price", "tip_amount", "payment_type", "product_name", "category",
             "gross_sales", "net_sales"]
-    mine = number_within(lines, "merchant_id", [F.col(k) for k in keys], partitions=7)
+    mine = number_within(lines, "merchant_id", keys[:2], [F.col(k) for k in keys[2:]])
     ref = lines.withColumn("n", F.row_number().over(
         Window.partitionBy("merchant_id").orderBy(*keys)))
     a = Counter(tuple(r) for r in mine.select("merchant_id", "n", *keys).collect())
@@ -81,6 +81,22 @@ def test_numbering_matches_window_row_number(spark, odd):
     assert a == b
 
 
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_numbers_are_gapless_with_other_columns_carried(spark, sf001, reuse):
+    lines = read_table(spark, sf001, "till_lines")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        rows = number_within(lines, "merchant_id", ["date", "transaction_id"], [F.col("line_no")]).select(
+            "merchant_id", "n", "tip_amount", "payment_type").collect()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    numbers = {}
+    for r in rows:
+        numbers.setdefault(r.merchant_id, []).append(r.n)
+    assert len(rows) == lines.count()
+    assert all(sorted(n) == list(range(1, len(n) + 1)) for n in numbers.values())
+
+
 def test_fraction_sample_laws(spark, odd):
     lines = read_table(spark, odd, "till_lines")
     sample = sampling.fraction_refund_sample(lines).collect()

@@ -2,45 +2,63 @@
 
 ``row_number()`` over ``Window.partitionBy(group)`` sorts each group inside a
 single task, so a merchant holding a third of all lines would be numbered by
-one core.  Here the rows are instead range-partitioned and sorted by
-``(group, order...)`` across all tasks; each task reports how many rows of
-each group it holds, a running sum over those few counts gives every task's
-starting number per group, and each row adds its position inside its task.
-
-Rows that tie on every ordering column may swap numbers between runs, so the
-ordering should cover every column the caller outputs.
+one core.  Here the group is cut into ordered steps (say date, then receipt).
+Rows are counted per step, the counts become running offsets, and only the
+rows of one smallest step are sorted together.  Nothing is sampled, so the
+numbers are exactly 1 to n whatever columns are carried along.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of (task, group) offsets shipped to every task as a broadcast.
-OFFSETS_BROADCAST_LIMIT = 2_000_000
-
-
-def number_within(df: DataFrame, group: str, order: list[Column], name: str = "n",
-                  partitions: int | None = None) -> DataFrame:
-    """Adds ``name`` = 1, 2, ... per ``group`` in ``order`` (ascending, nulls first)."""
-    spark = df.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group)] + order
-    ranged = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
-              .withColumn("_task", F.spark_partition_id())
-              .withColumn("_pos", F.monotonically_increasing_id()))
-    per_task = (ranged.groupBy("_task", group)
-                .agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_rows")))
-    before = Window.partitionBy(group).orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = per_task.withColumn(
-        "_before", F.coalesce(F.sum("_rows").over(before), F.lit(0))).drop("_rows")
-    # A range partition holds a contiguous run of groups, so there are at most
-    # (tasks + groups) offsets; broadcast them only when that bound is small.
-    groups = df.select(group).distinct().count()
-    if groups + parts <= OFFSETS_BROADCAST_LIMIT:
-        offsets = F.broadcast(offsets)
-    numbered = ranged.join(offsets, ["_task", group], "inner")
-    return (numbered
-            .withColumn(name, F.col("_before") + (F.col("_pos") - F.col("_first")) + 1)
-            .drop("_task", "_pos", "_first", "_before"))
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str],
+                   how: str = "inner") -> DataFrame:
+    """Equi-join in which a null key matches a null key; keys come once, from ``left``."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in keys})
+    on = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_right_{k}"]) for k in keys])
+    joined = left.join(renamed, on, how)
+    return joined if how in ("left_semi", "left_anti") else joined.drop(
+        *[f"_right_{k}" for k in keys])
+
+
+def step_offsets(counts: DataFrame, keys: list[str], amount: str, name: str) -> DataFrame:
+    """The sum of ``amount`` that stands before each step.
+
+    ``counts`` has one row per combination of ``keys``: the group, then its
+    steps from coarse to fine.  Each level is summed on its own, so no window
+    holds more rows than one step has sub-steps.
+    """
+    offsets = None
+    for depth in range(1, len(keys)):
+        level = (counts.groupBy(*keys[:depth + 1]).agg(F.sum(amount).alias("_amount"))
+                 if depth + 1 < len(keys) else counts.withColumnRenamed(amount, "_amount"))
+        before = (Window.partitionBy(*keys[:depth]).orderBy(keys[depth])
+                  .rowsBetween(Window.unboundedPreceding, -1))
+        level = level.select(*keys[:depth + 1], F.coalesce(
+            F.sum("_amount").over(before), F.lit(0)).alias("_here"))
+        if offsets is None:
+            offsets = level.withColumnRenamed("_here", name)
+        else:
+            offsets = (join_null_safe(level, offsets, keys[:depth])
+                       .withColumn(name, F.col(name) + F.col("_here")).drop("_here"))
+    return offsets
+
+
+def number_within(df: DataFrame, group: str, steps: list[str], order: list[Column],
+                  name: str = "n") -> DataFrame:
+    """Adds ``name`` = 1, 2, ... per ``group``, ordered by ``steps`` and then ``order``.
+
+    Ascending, nulls first.  ``steps`` should cut the largest group into
+    pieces that one task can sort.  Rows that tie on every ordering column
+    may swap numbers between runs.
+    """
+    keys = [group, *steps]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    placed = join_null_safe(df, step_offsets(counts, keys, "_rows", "_before"), keys)
+    inside = Window.partitionBy(*keys).orderBy(*(order or [F.lit(0)]))
+    return placed.withColumn(name, F.col("_before") + F.row_number().over(inside)).drop("_before")

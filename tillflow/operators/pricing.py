@@ -71,7 +71,8 @@ def price_lines(lines: DataFrame, preset: str = "square", seed: int = 42) -> Dat
         discounted = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]),
                             F.lit(10)) == 0
     else:
-        numbered = number_within(lines, MERCHANT, [F.col(c) for c in LINE_ORDER])
+        numbered = number_within(lines, MERCHANT, LINE_ORDER[:2],
+                                 [F.col(c) for c in LINE_ORDER[2:]])
         discounted = F.pmod(F.col("n"), F.lit(p.every)) == 0
     if p.round_steps:
         disc_c = F.when(discounted, scale_cents(gross_c, d)).otherwise(F.lit(0))

@@ -43,7 +43,8 @@ def _refund_shape(sampled: DataFrame, prefix: str) -> DataFrame:
 def systematic_refund_sample(lines: DataFrame, every: int = 20,
                              prefix: str = "sq_refund_") -> DataFrame:
     """Lines 0, k, 2k, ... of each merchant in a fixed order, as refunds."""
-    numbered = number_within(lines, MERCHANT, [F.col(c) for c in SYSTEMATIC_ORDER])
+    numbered = number_within(lines, MERCHANT, SYSTEMATIC_ORDER[:2],
+                             [F.col(c) for c in SYSTEMATIC_ORDER[2:]])
     kept = (numbered.where(F.pmod(F.col("n") - 1, F.lit(every)) == 0)
             .withColumn("i", ((F.col("n") - 1) / every).cast("bigint")))
     return _refund_shape(kept, prefix)
@@ -61,7 +62,10 @@ def fraction_refund_sample(lines: DataFrame, fraction: float = 0.05, seed: int =
     frac = Fraction(Decimal(str(fraction)))
     hashed = lines.withColumn("_h", F.xxhash64(F.lit(seed), *[F.col(c) for c in lines.columns]))
     counts = lines.groupBy(MERCHANT).agg(F.count(F.lit(1)).alias("_n"))
-    numbered = number_within(hashed, MERCHANT, [F.col("_h")] + [F.col(c) for c in SYSTEMATIC_ORDER])
+    hashed = (hashed.withColumn("_range", F.shiftright("_h", 44))
+              .withColumn("_part", F.shiftright("_h", 28)))
+    numbered = number_within(hashed, MERCHANT, ["_range", "_part"],
+                             [F.col("_h")] + [F.col(c) for c in SYSTEMATIC_ORDER])
     target = div_half_even(F.col("_n") * frac.numerator, F.lit(frac.denominator))
     kept = (numbered.join(counts, MERCHANT, "inner")
             .where(F.col("n") <= target)

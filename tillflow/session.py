@@ -8,7 +8,6 @@ fresh private folder, so unit runs need no setup.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,7 +61,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master != "local" and not sc.master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "intermediate tables and stream checkpoints survive executor loss")
@@ -83,12 +82,3 @@ def join_path(root: str, *parts: str) -> str:
     for part in parts:
         out = f"{out}/{part.strip('/')}"
     return out
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local folder can be listed by Python."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
