@@ -25,6 +25,7 @@ BITS = 19
 PIECES = (4, 6)      # characters in a piece of a word
 PRIOR = 0.05         # strength of the Dirichlet prior, as a share of all pieces counted
 CAUTION = 2.0        # standard errors below which a piece's log-odds counts as nothing
+BOUNDS = (-5.0, 15.0)  # evidence beyond these is not told apart
 WORD_COST = 1.5      # what every word costs a segment
 
 
@@ -43,7 +44,8 @@ class ToxicModel:
         return self.decay * segments - np.log(self.scale * np.maximum(words, 1))
 
     def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.intercept, -30, 30)))
+        # Past any doubt, more evidence says nothing more.
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.clip(evidence, *BOUNDS) + self.intercept, -30, 30)))
 
 
 def _pieces(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -175,7 +177,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 60_000) -> ToxicM
         return model
     words, best = np.maximum(rows.words.to_numpy(float), 1), rows.best.to_numpy(float)
     model.decay, model.scale = _extreme_law(words[y == 0], best[y == 0])
-    model.slope, model.intercept = _logistic(model.evidence(words, rows.total.to_numpy(float)), y)
+    model.slope, model.intercept = _logistic(
+        np.clip(model.evidence(words, rows.total.to_numpy(float)), *BOUNDS), y)
     return model
 
 
