@@ -50,10 +50,11 @@ def catalog_match(products: DataFrame) -> DataFrame:
 def product_sales(lines: DataFrame, by: tuple[str, ...] = ("product_id", "product_name")) -> DataFrame:
     """Per-product sums of the lines, the inputs to every margin formula.
 
-    ``qp_dn``, ``disc`` and ``q_dn`` are summed over lines whose discount is
-    known, the only lines whose gross profit can be known.
+    ``qp_dn``, ``disc_dn`` and ``q_dn`` are summed over lines whose quantity,
+    price and discount are all known, the only ones with a gross profit.
     """
-    disc_known = F.col("discount").isNotNull()
+    known = (F.col("discount").isNotNull() & F.col("quantity").isNotNull()
+             & F.col("unit_price").isNotNull())
     pay = F.col("payment_type")
     return (lines.groupBy(MERCHANT, *by)
             .agg(F.count(F.lit(1)).alias("n_lines"),
@@ -65,8 +66,9 @@ def product_sales(lines: DataFrame, by: tuple[str, ...] = ("product_id", "produc
                  F.sum("tip_amount").alias("tips"),
                  F.sum(F.when(pay == "CARD", F.col("line_total"))).alias("card"),
                  F.sum(F.when(pay == "CASH", F.col("line_total"))).alias("cash"),
-                 F.sum(F.when(disc_known, F.col("quantity") * F.col("unit_price"))).alias("qp_dn"),
-                 F.sum(F.when(disc_known, F.col("quantity"))).alias("q_dn"),
+                 F.sum(F.when(known, F.col("quantity") * F.col("unit_price"))).alias("qp_dn"),
+                 F.sum(F.when(known, F.col("quantity"))).alias("q_dn"),
+                 F.sum(F.when(known, F.col("discount"))).alias("disc_dn"),
                  F.min("date").alias("first_day"),
                  F.max("date").alias("last_day")))
 
@@ -85,7 +87,7 @@ def costed_sales(lines: DataFrame, products: DataFrame,
 
 
 SUM_COLUMNS = ["n_lines", "qty", "gross", "disc", "net", "tax_sum", "tips", "card", "cash",
-               "qp_dn", "q_dn"]
+               "qp_dn", "q_dn", "disc_dn"]
 
 
 def merge_product_sales(parts: DataFrame, by: tuple[str, ...] = ("product_id",)) -> DataFrame:
@@ -102,7 +104,7 @@ def weight_sales(sales: DataFrame, products: DataFrame) -> DataFrame:
     costed = F.coalesce(F.col("cat_costed"), F.lit(0))
     cogs_sum = F.coalesce(F.col("cat_cogs_sum"), F.lit(0))
     qp_dn = F.coalesce(F.col("qp_dn"), F.lit(0))
-    disc = F.coalesce(F.col("disc"), F.lit(0))
+    disc = F.coalesce(F.col("disc_dn"), F.lit(0))
     q_dn = F.coalesce(F.col("q_dn"), F.lit(0))
     gp = costed * (qp_dn - disc) - q_dn * cogs_sum
     return joined.select(

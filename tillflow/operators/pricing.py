@@ -6,6 +6,7 @@ rounded half to even once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -96,6 +97,33 @@ def price_lines(lines: DataFrame, preset: str = "square", seed: int = 42) -> Dat
         from_cents(pick((1 - d) * (1 + t), 1 + t)).alias("line_total"))
 
 
+def price_lines_sumup(lines: DataFrame) -> DataFrame:
+    """Re-price lines with 5% off every fifteenth and VAT by category on top.
+
+    Lines are numbered like those of :func:`price_lines`, category last.
+    """
+    order = [*LINE_ORDER[2:], "category"]
+    numbered = number_within(lines, MERCHANT, LINE_ORDER[:2], [F.col(c) for c in order])
+    gross_c = F.col("quantity") * cents(F.col("unit_price"))
+    low, high = Fraction(1, 10), Fraction(22, 100)
+    reduced, off = F.coalesce(F.col("category").isin(*CATEGORY_VAT), F.lit(False)), Fraction(5, 100)
+    discounted = F.pmod("n", F.lit(15)) == 0
+
+    def amount(of_net: Callable[[Fraction], Fraction]) -> Column:
+        def at(net: Fraction) -> Column:
+            return F.when(reduced, scale_cents(gross_c, net * of_net(low))).otherwise(
+                scale_cents(gross_c, net * of_net(high)))
+        return from_cents(F.when(discounted, at(1 - off)).otherwise(at(Fraction(1))))
+
+    return numbered.select(
+        MERCHANT, "transaction_id", "line_no", "product_id", "category", "quantity", "unit_price",
+        from_cents(gross_c).alias("gross_sales"),
+        from_cents(F.when(discounted, scale_cents(gross_c, off)).otherwise(gross_c * 0)).alias("discount"),
+        amount(lambda rate: Fraction(1)).alias("net_sales"),
+        F.when(reduced, F.lit(float(low))).otherwise(F.lit(float(high))).alias("vat_rate"),
+        amount(lambda rate: rate).alias("tax"), amount(lambda rate: 1 + rate).alias("line_total"))
+
+
 # VAT rates by category for Italian shops: food and drinks at 10%, the rest at 22%.
 CATEGORY_VAT = {"Cibo": 0.10, "Bevande": 0.10}
 DEFAULT_VAT = 0.22

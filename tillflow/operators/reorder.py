@@ -42,7 +42,7 @@ def sku_profit_velocity(lines, products: DataFrame) -> DataFrame:
              .select(MERCHANT, "product_id", "cogs"))
     per_cost_row = sales.join(costs, [MERCHANT, "product_id"], "inner").select(
         MERCHANT, "product_id", "product_name", "cogs", "qty",
-        (F.col("qp_dn") - F.col("disc") - F.col("q_dn") * F.col("cogs")).alias("gp_row"))
+        (F.col("qp_dn") - F.col("disc_dn") - F.col("q_dn") * F.col("cogs")).alias("gp_row"))
     grouped = per_cost_row.groupBy(MERCHANT, "product_id", "product_name", "cogs").agg(
         F.sum("qty").cast("bigint").alias("qty"),
         money(F.coalesce(F.sum("gp_row"), F.lit(0))).alias("gp"))
@@ -175,6 +175,18 @@ def reorder_plan(lines, products: DataFrame, merchants: DataFrame | None = None,
     return plan_rows(ranked, [MERCHANT])
 
 
+def reorder_plan_at_budget(lines, products: DataFrame, requests: DataFrame) -> DataFrame:
+    """A whole reorder plan for every row of ``requests`` (request_id, merchant_id, budget).
+
+    A null budget means 500.00.  Requests stand alone, also several of one
+    merchant; one without an affordable product or sale lines has no rows.
+    """
+    asked = requests.select("request_id", MERCHANT, F.coalesce(
+        money(F.col("budget")), money(F.lit(DEFAULT_BUDGET))).alias("budget")).where("budget > 0")
+    ranked = reorder_ranking(lines, products, keep_days=True).join(asked, MERCHANT)
+    return plan_rows(ranked, ["request_id", MERCHANT])
+
+
 def budgets_for(lines, merchants: DataFrame | None, budget=None) -> DataFrame:
     """The budget of every merchant with sales lines."""
     sellers = summarize(lines).sellers()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators import (advice, approx, briefs, clearance, margins, pricing, refunds,
                                 reorder, reports, sampling, scenarios, settlement)
+from tillflow.session import join_path, new_run_dir
 from tillflow.sources.tables import read_pos_tables, read_table
 
 
@@ -58,6 +59,12 @@ def reorder_plan(spark: SparkSession, root: str) -> DataFrame:
     return reorder.reorder_plan(t.lines, t.products, read_table(spark, root, "merchants"))
 
 
+def reorder_plan_at_budget(spark: SparkSession, root: str) -> DataFrame:
+    """Reorder plans for the budgets that merchants ask about."""
+    t = read_pos_tables(spark, root)
+    return reorder.reorder_plan_at_budget(t.lines, t.products, read_table(spark, root, "budget_requests"))
+
+
 def reorder_summary(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     return reorder.reorder_summary(t.lines, t.products, read_table(spark, root, "merchants"))
@@ -88,8 +95,11 @@ def clearance_estimate(spark: SparkSession, root: str) -> DataFrame:
     return clearance.clearance_estimate(t.lines, t.products)
 
 
-def clearance_total(spark: SparkSession, root: str) -> DataFrame:
+def clearance_total(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Cash a clearance frees; the estimate of each product is written under ``out``."""
     t = read_pos_tables(spark, root)
+    clearance.clearance_estimate(t.lines, t.products).write.mode("overwrite").parquet(
+        join_path(out or new_run_dir(spark, "clearance"), "clearance_estimate"))
     return clearance.clearance_total(t.lines, t.products)
 
 
@@ -112,8 +122,14 @@ def data_status(spark: SparkSession, root: str) -> DataFrame:
                                t.payouts, t.products)
 
 
-def cash_drain_report(spark: SparkSession, root: str) -> DataFrame:
+def cash_drain_report(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The report; the ranked drains and worst products behind it are written under ``out``."""
     t = read_pos_tables(spark, root)
+    out = out or new_run_dir(spark, "cash-drains")
+    reports.cash_drains(t.lines, t.products, t.refunds, t.payouts).write.mode("overwrite").parquet(
+        join_path(out, "cash_drains"))
+    margins.lowest_margin_skus(t.lines, t.products).write.mode("overwrite").parquet(
+        join_path(out, "lowest_margin_skus"))
     return reports.cash_drain_report(t.lines, t.products, t.refunds, t.payouts)
 
 
@@ -130,6 +146,10 @@ def price_lines(spark: SparkSession, root: str) -> DataFrame:
     return pricing.price_lines(read_table(spark, root, "till_lines"), preset="square")
 
 
+def price_lines_sumup(spark: SparkSession, root: str) -> DataFrame:
+    return pricing.price_lines_sumup(read_table(spark, root, "till_lines"))
+
+
 def category_vat(spark: SparkSession, root: str) -> DataFrame:
     return pricing.category_vat(read_table(spark, root, "till_lines"))
 

@@ -1,9 +1,9 @@
 """Merchants' uploaded CSV files: header check, typed parsing, quarantine, load status.
 
 ``csv_uploads`` holds one row per landed file with the whole file in
-``content``.  Parsing stays on the executors: each file is split into lines
-and each line is parsed with Spark's own CSV reader (``from_csv``) into a
-wide struct of strings, bound to table columns by header name.  A file is
+``content``.  Parsing stays on the executors: each file is split into records
+and each record into an array of as many cells as it has, which are bound to
+table columns by header name.  A file is
 one row, so its lines are expanded by one task; files are bounded by the
 upload size limit.
 
@@ -30,31 +30,30 @@ from tillflow import MERCHANT
 from tillflow.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, KINDS, MONEY, MONEY_COLUMNS,
                               REQUIRED_COLUMNS, kind_columns)
 
-# Widest header a file may have; further columns are ignored.
-MAX_COLUMNS = 64
 NA_TOKENS = ["NA", "N/A", "null", "NaN"]
 
-_CELLS_SCHEMA = ", ".join(f"c{i} STRING" for i in range(MAX_COLUMNS))
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "maxColumns": "128",
-                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A record is what stands between line feeds outside quotes, a cell what
+# stands between commas; both patterns expect their separator in front.
+RECORD = r'\n((?:"(?:[^"]++|"")*+"?|[^"\n]++)*+)'
+CELL = r',("(?:[^"]++|"")*+"?|[^,]*+)'
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONEY_PATTERN = r"^[+-]?([0-9]{1,16}(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
-QUANTITY_PATTERN = r"^[+-]?[0-9]{1,18}(\.0+)?$"
+QUANTITY_PATTERN = r"^[+-]?[0-9]+(\.0)?$"
 
 
-def _parse_line(line: Column) -> Column:
-    """A CSV line parsed once into a struct of MAX_COLUMNS strings (null past its end)."""
-    return F.from_csv(line, _CELLS_SCHEMA, _CSV_OPTIONS)
+def _cells(record: Column) -> Column:
+    """The cells of one CSV record, however many, with quotes taken off."""
+    found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), F.lit(1))
+    return F.transform(found, lambda c: F.when(
+        c.startswith('"'), F.replace(F.regexp_replace(c, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(c))
 
 
-def _as_array(parsed: Column) -> Column:
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_COLUMNS)])
-
-
-def _split_lines(content: Column) -> Column:
-    no_bom = F.regexp_replace(content, "^﻿", "")
-    return F.split(no_bom, "\r?\n")
+def _records(content: Column) -> Column:
+    """The file's records, without a byte-order mark and with either line end."""
+    no_bom = F.regexp_replace(content, "^\ufeff", "")
+    found = F.regexp_extract_all(F.concat(F.lit("\n"), no_bom), F.lit(RECORD), F.lit(1))
+    return F.transform(found, lambda r: F.regexp_replace(r, r"\r$", ""))
 
 
 def _required(kind: Column, table: dict[str, list[str]]) -> Column:
@@ -69,10 +68,10 @@ def parse_headers(uploads: DataFrame) -> DataFrame:
     """Per upload: bound column names (null where dropped), missing, extra, accepted."""
     split = uploads.select(
         "upload_id", MERCHANT, "kind", "file_name", "uploaded_at",
-        _split_lines(F.col("content")).alias("lines"))
-    parsed = split.withColumn("_header", _parse_line(F.element_at(F.col("lines"), 1)))
-    kept = F.transform(_as_array(F.col("_header")), lambda h: F.when(
-        h.isNotNull() & (F.trim(h) != "") & ~h.contains("Unnamed:"), h))
+        _records(F.col("content")).alias("lines"))
+    parsed = split.withColumn("_header", _cells(F.get("lines", F.lit(0))))
+    kept = F.transform(F.col("_header"), lambda h: F.when(
+        (F.trim(h) != "") & ~h.contains("Unnamed:"), h))
     out = parsed.select("upload_id", MERCHANT, "kind", "file_name", "uploaded_at",
                         kept.alias("names"), "lines")
     named = F.filter(F.col("names"), lambda h: h.isNotNull())
@@ -113,7 +112,8 @@ def _typed(col_name: str, v: Column) -> tuple[Column, Column]:
         return F.when(ok, v.try_cast(MONEY)), ~ok
     if col_name in INTEGER_COLUMNS:
         ok = v.rlike(QUANTITY_PATTERN)
-        return F.when(ok, v.try_cast("decimal(38,1)").try_cast("bigint")), ~ok
+        whole = F.regexp_replace(v, r"\.0$", "").try_cast("bigint")
+        return F.when(ok, whole), ~ok | whole.isNull()
     return v, F.lit(False)
 
 
@@ -127,19 +127,18 @@ def parse_rows(headers: DataFrame) -> DataFrame:
     """
     data = F.filter(F.slice(F.col("lines"), 2, 1 << 30), lambda x: x != "")
     all_cols = sorted({c for k in KINDS for c in kind_columns(k)})
-    parsed = F.transform(data, _parse_line)
+    parsed = F.transform(data, _cells)
 
-    def bind(p: Column) -> Column:
-        cells = _as_array(p)
+    def bind(cells: Column) -> Column:
         fields = []
         for c in all_cols:
             idx = F.array_position(F.col("names"), c)
-            fields.append(F.when(idx > 0, F.element_at(cells, idx.cast("int"))).alias(f"raw_{c}"))
+            fields.append(F.when(idx > 0, F.get(cells, idx.cast("int") - 1)).alias(f"raw_{c}"))
         return F.struct(*fields)
 
-    exploded = headers.select("upload_id", MERCHANT, "kind",
+    exploded = headers.select("upload_id", MERCHANT, "kind", "accepted",
                               F.posexplode(F.transform(parsed, bind)).alias("pos", "raw"))
-    return exploded.select("upload_id", MERCHANT, "kind",
+    return exploded.select("upload_id", MERCHANT, "kind", "accepted",
                            (F.col("pos") + 1).cast("bigint").alias("row_number"),
                            *[F.col(f"raw.raw_{c}").alias(f"raw_{c}") for c in all_cols])
 
@@ -159,14 +158,16 @@ def typed_uploads(uploads: DataFrame) -> DataFrame:
     ``bad_cells``, the (column_name, value) pairs of the row's kind columns
     that hold text but do not convert.
 
-    Files are spread over all cores by upload id first (an explicit count, so
+    Files are spread by upload id over the session's shuffle partitions, and
+    over all cores at least, first (an explicit count, so
     adaptive execution does not fold a small table back into one task):
     parsing is the costly step and one file's lines stay together.
     """
     spark = uploads.sparkSession
-    uploads = uploads.repartition(spark.sparkContext.defaultParallelism, "upload_id")
-    headers = parse_headers(uploads)
-    rows = parse_rows(headers).join(headers.select("upload_id", "accepted"), "upload_id")
+    parts = max(spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    uploads = uploads.repartition(parts, "upload_id")
+    rows = parse_rows(parse_headers(uploads))
     typed, bad_cells = [], []
     for c in ALL_COLUMNS:
         member = F.col("kind").isin(*[k for k in KINDS if c in kind_columns(k)])
