@@ -84,7 +84,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
                                  F.explode(_paths(F.lit(0).cast("bigint"), RUNS)).alias("bucket")), "paths")
     pairs, above = [], None
     for depth in range(DEPTH):
-        sizes = level.groupBy("bucket", "parent").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+        sizes = level.groupBy("bucket", "parent").agg(
+            F.count(F.lit(1)).alias("held"), F.bit_xor(F.xxhash64("node")).alias("members")).where("held > 1")
         if above is not None:
             sizes = sizes.join(above, "parent")
         else:
@@ -92,7 +93,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
         sizes = save(sizes, "bucket-sizes")
         # A bucket that hardly shrinks holds texts that are all alike.
         alike = F.coalesce(F.col("held") > 0.7 * F.col("parent_held"), F.lit(False)) | F.lit(depth == DEPTH - 1)
-        small = level.join(sizes.where(F.col("held") <= SMALL_BUCKET).select("bucket"), "bucket")
+        # Most linked pairs meet in many buckets; equal buckets are compared once.
+        distinct = sizes.where(F.col("held") <= SMALL_BUCKET).groupBy("held", "members").agg(
+            F.min("bucket").alias("bucket"))
+        small = level.join(distinct.select("bucket"), "bucket")
         pairs.append(small.select("bucket", "node").join(sketched, "node").groupBy("bucket")
                      .applyInPandas(_compare_sketches, "a long, b long"))
         large = sizes.where(F.col("held") > SMALL_BUCKET)
