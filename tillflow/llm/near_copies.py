@@ -170,7 +170,7 @@ def _exact_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
         F.ceil(F.sum("shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     members = save(members.join(blocks, "root").withColumn(
         "block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")), "near-members")
-    wanted = members.select("doc_id", "digest", "content", "copies", "root", "block", "blocks")
+    wanted = members.select("doc_id", "digest", "content", "copies", "root", "block", "blocks").hint("merge")
     texts = join_null_safe(docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), "text"),
                            wanted, ["doc_id", "digest"])
 
