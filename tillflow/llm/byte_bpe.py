@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -27,7 +28,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # letters, digits, other signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_WORDS = 300_000
+KEPT_WORDS = 500_000
 LONG_WORD = 48
 
 
@@ -48,13 +49,17 @@ def fold_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         return [ranks[word]]
     if len(word) > LONG_WORD:
         return _fold_long(word, ranks)
+    none = len(ranks)
     parts = [word[i:i + 1] for i in range(len(word))]
-    while len(parts) > 1:
-        rank, at = min((ranks.get(a + b, len(ranks)), i)
-                       for i, (a, b) in enumerate(zip(parts, parts[1:], strict=False)))
-        if rank == len(ranks):
-            break
-        parts[at:at + 2] = [parts[at] + parts[at + 1]]
+    pairs = [ranks.get(word[i:i + 2], none) for i in range(len(word) - 1)]
+    while pairs and (rank := min(pairs)) < none:
+        at = pairs.index(rank)
+        parts[at] += parts.pop(at + 1)
+        del pairs[at]
+        if at < len(pairs):
+            pairs[at] = ranks.get(parts[at] + parts[at + 1], none)
+        if at:
+            pairs[at - 1] = ranks.get(parts[at - 1] + parts[at], none)
     return [ranks[p] for p in parts]
 
 
@@ -111,6 +116,18 @@ class WordEncoder:
         return ids
 
 
+_ENCODERS: dict[int, WordEncoder] = {}
+
+
+def _encoder(shared: Broadcast) -> WordEncoder:
+    """This worker's encoder: later tasks find the words that earlier ones folded."""
+    key = id(shared.value)
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = WordEncoder(shared.value)
+    return _ENCODERS[key]
+
+
 def encode_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None) -> DataFrame:
     """``doc_id`` and ``ids``, the token ids of the whole text.
 
@@ -120,7 +137,7 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None) ->
     shared = docs.sparkSession.sparkContext.broadcast(ranks or read_ranks(docs.sparkSession))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
