@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbering import join_null_safe
 from tillflow.llm.common import save, text_digest, text_or_empty
 from tillflow.session import new_run_dir
 
@@ -110,14 +109,16 @@ def find_secrets(docs: DataFrame, ledger_path: str | None = None,
     current = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version"))
                         for r in rules])
     versions = save(docs.select("doc_id", text_digest().alias("digest")), "content-ids")
-    pairs = (versions.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    # One document stands for each content; a null id needs a value to join on.
+    known_id = F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id")
+    pairs = (versions.select(known_id, "digest").groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
              .select("doc_id", "digest", F.explode(current).alias("rule"))
              .select("doc_id", "digest", "rule.kind", "rule.version"))
     ledger = spark.read.schema(LEDGER).parquet(path)
     unseen = (pairs.join(ledger, ["digest", "kind", "version"], "left_anti")
               .groupBy("doc_id", "digest").agg(F.collect_set("kind").alias("todo")))
-    texts = docs.select("doc_id", text_digest().alias("digest"), text_or_empty().alias("text"))
-    contents = (join_null_safe(texts, unseen, ["doc_id", "digest"])
+    texts = docs.select(known_id, text_digest().alias("digest"), text_or_empty().alias("text"))
+    contents = (texts.join(unseen, ["doc_id", "digest"])
                 .dropDuplicates(["doc_id", "digest"]))
     scan(contents, rules).write.mode("append").parquet(path)
 
