@@ -25,7 +25,7 @@ BITS = 19
 PIECES = (4, 6)      # characters in a piece of a word
 PRIOR = 0.05         # strength of the Dirichlet prior, as a share of all pieces counted
 CAUTION = 2.0        # standard errors below which a piece's log-odds counts as nothing
-BOUNDS = (-5.0, 15.0)  # evidence beyond these is not told apart
+BOUNDS = (-5.0, 20.0)  # evidence beyond these is not told apart
 WORD_COST = 1.5      # what every word costs a segment
 
 
