@@ -168,6 +168,24 @@ def test_lattice_sums_over_all_spellings():
         assert np.isclose(subword_lm._lattice([word], pieces)[0], np.log(brute(" " + word)))
 
 
+def test_text_probability_word_by_word():
+    share, end = np.array([0.2, 0.05, 1e-9]), 0.1
+    want, seen = np.log(end), []
+    for word in (1, 0, 1, 2, 1, 0):
+        weight = subword_lm.CORPUS_WEIGHT
+        want += np.log((1 - end) * (weight * share[word] + seen.count(word)) / (weight + len(seen)))
+        seen.append(word)
+    assert np.isclose(subword_lm.text_logp(np.log(share), np.array([2, 3, 1]), end), want)
+    assert np.isclose(subword_lm.text_logp(np.array([]), np.array([], np.int32), end), np.log(end))
+
+
+def test_known_words_are_likelier_than_new_ones(spark):
+    texts = [(i, " ".join(words(i % 7, 30))) for i in range(60)] + [(99, " ".join(w[::-1] for w in words(1, 30)))]
+    table = spark.createDataFrame(texts, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in subword_lm.score_documents(table, F.col("doc_id") < 50).collect()}
+    assert score[57] > score[99] + 30
+
+
 def test_base_score_of_word_counts(docs, nothing):
     train = F.col("doc_id") % 3 != 1
     tokens = {r.doc_id: [w.encode().lower() for w in re.findall(r"[^ \t-\r]+", r.text or "")] + [None]

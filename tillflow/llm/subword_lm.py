@@ -4,7 +4,10 @@ A word can be spelled with the pieces of an existing vocabulary in many ways.
 Its probability under a unigram piece model is the sum over all of them, which
 a forward recursion in log space gives without listing any.  The vocabulary's
 own scores weigh the pieces at first; one expectation step over every distinct
-training word, weighted by its count, then fits them to the corpus.
+training word then fits them to the corpus.  Every training word is also a
+piece of its own, weighted by its count, so subwords mostly spell what the
+corpus lacks.  A text tends to repeat its words: each occurrence raises the
+probability of the next one.
 
 Tasks turn their documents into counts over a local word list, so what is
 shuffled is each block's distinct words, not the running text.
@@ -28,6 +31,7 @@ from tillflow.llm.common import save
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 BLOCK_WORDS = 400_000   # distinct words after which a task starts a new block
+CORPUS_WEIGHT = 1000    # words of a text that would count as much as the whole corpus
 CELLS = 1 << 21         # characters handled at once in a lattice
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -36,8 +40,8 @@ MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 class Pieces:
     """Spelling pieces: sorted hashes of their characters and natural-log probabilities.
 
-    The last three entries of ``logp`` are the end of a text, one raw byte (for
-    characters the vocabulary lacks) and nothing.
+    The last two entries of ``logp`` are one raw byte (for characters the
+    vocabulary lacks) and nothing.
     """
 
     keys: np.ndarray
@@ -67,16 +71,15 @@ def read_pieces(path: str | None = None) -> Pieces:
     keys = np.array([_hash(np.array([[ord(c) for c in p]]))[0] for p in scores], np.uint64)
     order = np.argsort(keys)
     weights = np.exp(np.array(list(scores.values())))[order]
-    logp = np.log(np.append(weights, [weights.mean()] * 2))
+    logp = np.log(np.append(weights, weights.mean()))
     return Pieces(keys[order], np.append(logp - np.log(np.exp(logp).sum()), -np.inf),
                   max(map(len, scores)))
 
 
-def _lattice(words: list[str], pieces: Pieces, counts: np.ndarray | None = None,
-             expected: np.ndarray | None = None) -> np.ndarray:
+def _lattice(words: list[str], pieces: Pieces, expected: np.ndarray | None = None) -> np.ndarray:
     """Natural-log probability of each word (a leading space marks its start).
 
-    With ``counts`` the expected uses of every piece are added to ``expected``.
+    The expected uses of every piece are added to ``expected``, if given.
     """
     sizes = np.array([len(w) + 1 for w in words])
     total = np.zeros(len(words))
@@ -107,7 +110,7 @@ def _lattice(words: list[str], pieces: Pieces, counts: np.ndarray | None = None,
                 known = pieces.keys[at] == h
                 logp = np.where(known, pieces.logp[at], -np.inf)
                 if begin == end - 1:
-                    at = np.where(known, at, len(pieces.keys) + 1)
+                    at = np.where(known, at, len(pieces.keys))
                     logp = np.where(known, logp, raw[:, begin] * pieces.logp[-2])
                 elif not known.any():
                     continue
@@ -122,8 +125,8 @@ def _lattice(words: list[str], pieces: Pieces, counts: np.ndarray | None = None,
             backward[np.arange(len(rows)), last] = 0
             for begin, end, at, logp in reversed(steps):
                 onward = logp + backward[:, end]
-                share = np.exp(forward[:, begin] + onward - here) * counts[rows]
-                uses = np.where(at == len(pieces.keys) + 1, raw[:, begin], 1)
+                share = np.exp(forward[:, begin] + onward - here)
+                uses = np.where(at == len(pieces.keys), raw[:, begin], 1)
                 expected += np.bincount(at, share * uses, len(expected))
                 backward[:, begin] = np.logaddexp(backward[:, begin], onward)
     return total
@@ -183,10 +186,10 @@ def _strings(words: pa.Array) -> list[str]:
     return [w.decode("utf-8", "replace") for w in words.to_pylist()]
 
 
-def fit_pieces(words: DataFrame, texts: int, pieces: Pieces) -> Pieces:
-    """One expectation-maximisation step over all distinct words and their counts.
+def fit_pieces(words: DataFrame, pieces: Pieces) -> Pieces:
+    """One expectation-maximisation step over all distinct training words, each counted once.
 
-    Tasks return sums over the fixed vocabulary, which are added up by piece.
+    Unseen words resemble the many rare words, not the few frequent ones.  Tasks return sums over the fixed vocabulary, which are added up by piece.
     """
     shared = words.sparkSession.sparkContext.broadcast(pieces)
 
@@ -194,26 +197,38 @@ def fit_pieces(words: DataFrame, texts: int, pieces: Pieces) -> Pieces:
         model = shared.value
         expected = np.zeros(len(model.logp))
         for batch in batches:
-            _lattice(_strings(batch["word"]), model, batch["n"].to_numpy(zero_copy_only=False), expected)
+            _lattice(_strings(batch["word"]), model, expected)
         at = np.flatnonzero(expected)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(expected[at])], ["piece", "uses"])
 
-    sums = (words.where("n > 0").select("word", "n").mapInArrow(expect, "piece long, uses double")
+    sums = (words.where("n > 0").select("word").mapInArrow(expect, "piece long, uses double")
             .groupBy("piece").agg(F.sum("uses").alias("uses")).toPandas())
     uses = np.full(len(pieces.logp) - 1, 0.1)
     uses[sums.piece.to_numpy(int)] += sums.uses.to_numpy()
-    uses[-2] += texts
     return Pieces(pieces.keys, np.append(np.log(uses / uses.sum()), -np.inf), pieces.longest)
 
 
+def text_logp(logp: np.ndarray, times: np.ndarray, end: float) -> float:
+    """Natural-log probability of a text from that of its distinct words and how often each occurs.
+
+    A word follows with its share of the corpus and of the text so far; the
+    order of the words makes no difference.
+    """
+    n = int(times.sum())
+    earlier = np.arange(n) - np.repeat(np.cumsum(times) - times, times)
+    with np.errstate(divide="ignore"):
+        drawn = np.logaddexp(np.log(CORPUS_WEIGHT) + np.repeat(logp, times), np.log(earlier))
+    return drawn.sum() - np.log(CORPUS_WEIGHT + np.arange(n)).sum() + n * np.log1p(-end) + np.log(end)
+
+
 def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = None) -> DataFrame:
     """Scores of every whole text by models learned from the rows where ``train`` holds.
 
     ASCII capitals are lowered; tokens are the words between ASCII white space
     and one end per text.  Returns doc_id, n_tokens, n_known (tokens seen in
     training), train_tokens, base_score (log10 probability under smoothed word
-    counts) and score (log10 probability of the text, summed over all its
-    spellings).  Null and empty texts consist of their end alone.  Repeated
+    counts) and score (log10 probability of the text, summed over all
+    spellings of its words).  Null and empty texts consist of their end alone.  Repeated
     rows are scored each; an empty table gives an empty result.
     """
     spark = docs.sparkSession
@@ -222,22 +237,26 @@ def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = Non
     words = save(listed.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     texts = blocks.where("word IS NULL AND train").count()
     known = words.where("n > 0").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
-                                     F.count(F.lit(1)).alias("distinct")).first()
+                                     F.count(F.lit(1)).alias("distinct"),
+                                     F.count_if(F.col("n") == 1).alias("once")).first()
     n, distinct = known.n + texts, known.distinct + (texts > 0)
-    pieces = spark.sparkContext.broadcast(fit_pieces(words, texts, read_pieces(vocabulary)))
+    pieces = spark.sparkContext.broadcast(fit_pieces(words, read_pieces(vocabulary)))
     floor = n + 0.5 * (distinct + 1)
+    end = (texts + 0.5) / (n + 1)
+    # As many words are new as were seen just once (Good and Turing's estimate).
+    unseen = (known.once + 1) / (known.n + 1)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            spelled = np.log(unseen) + _lattice(_strings(batch["word"]), pieces.value)
+            with np.errstate(divide="ignore"):
+                whole = np.log((1 - unseen) * batch["n"].to_numpy(zero_copy_only=False) / max(1, known.n))
             yield pa.RecordBatch.from_arrays(
-                [batch["word"], batch["n"],
-                 pa.array(_lattice(_strings(batch["word"]), pieces.value) / np.log(10))],
-                ["word", "n", "logp"])
+                [batch["word"], batch["n"], pa.array(np.logaddexp(whole, spelled))], ["word", "n", "logp"])
 
     weighed = words.mapInArrow(weigh, "word binary, n long, logp double")
     answers = listed.drop("n").join(weighed, "word").select(
         F.col("block").alias("home"), "place", "n", "logp")
-    end = [np.log10((texts + 0.5) / floor), pieces.value.logp[-3] / np.log(10)]
 
     def total(documents: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         counts, logp = np.zeros(len(found)), np.zeros(len(found))
@@ -248,7 +267,8 @@ def score_documents(docs: DataFrame, train: Column, vocabulary: str | None = Non
         for doc_id, ids, times in zip(documents.doc_id, documents.words, documents.times, strict=True):
             ids, times = np.frombuffer(ids, np.int32), np.frombuffer(times, np.int32)
             rows.append((doc_id, times.sum() + 1, times[counts[ids] > 0].sum() + (texts > 0), n,
-                         base[ids] @ times + end[0], logp[ids] @ times + end[1]))
+                         base[ids] @ times + np.log10((texts + 0.5) / floor),
+                         text_logp(logp[ids], times, end) / np.log(10)))
         return pd.DataFrame(rows, columns=["doc_id", "n_tokens", "n_known", "train_tokens",
                                            "base_score", "score"]).astype({"doc_id": "Int64"})
 
