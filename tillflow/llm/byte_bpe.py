@@ -10,7 +10,6 @@ are folded once.  Spark only partitions the documents; nothing is shuffled.
 from __future__ import annotations
 
 import base64
-import hashlib
 import heapq
 import os
 from collections.abc import Iterator
@@ -28,7 +27,8 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 # letters, digits, other signs and white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-KEPT_WORDS = 500_000
+KEPT_WORDS = 200_000
+BATCH_TEXTS = 200   # texts whose ids are held as Python numbers at once
 LONG_WORD = 48
 
 
@@ -139,8 +139,8 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None) ->
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
                 ids = [encoder.encode(t or "") for t in part["text"].to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(ids, pa.list_(pa.int32()))], ["doc_id", "ids"])
@@ -149,6 +149,14 @@ def encode_documents(docs: DataFrame, ranks: dict[bytes, int] | None = None) ->
         encode, "doc_id bigint, ids array<int>")
 
 
+def id_lists(column: pa.ListArray) -> list[list[int] | None]:
+    """The token ids of each row, unpacked for the whole batch at once."""
+    ends = column.offsets.to_pylist()
+    ids = column.values.to_numpy(zero_copy_only=False)[ends[0]:ends[-1]].tolist()
+    return [ids[a - ends[0]:b - ends[0]] if known else None
+            for a, b, known in zip(ends, ends[1:], column.is_valid().to_pylist(), strict=False)]
+
+
 def decode_documents(encoded: DataFrame, ranks: dict[bytes, int] | None = None) -> DataFrame:
     """Adds ``decoded``, the bytes that ``ids`` stand for; null ids decode to null."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks or read_ranks(encoded.sparkSession))
@@ -157,14 +165,11 @@ def decode_documents(encoded: DataFrame, ranks: dict[bytes, int] | None = None)
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = {rank: token for token, rank in shared.value.items()}
         for batch in batches:
-            texts = [None if ids is None else b"".join(map(pieces.__getitem__, ids))
-                     for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
+            for start in range(0, batch.num_rows, BATCH_TEXTS):
+                part = batch.slice(start, BATCH_TEXTS)
+                texts = [None if ids is None else b"".join(map(pieces.__getitem__, ids))
+                         for ids in id_lists(part["ids"])]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())],
+                                                 [*part.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, schema)
-
-
-def digest(ids: list[int]) -> str:
-    """SHA-256 of the ids in decimal, joined by single spaces."""
-    return hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()

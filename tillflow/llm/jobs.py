@@ -7,9 +7,6 @@ per document, with digests where a result would repeat the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,17 +70,11 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Each document encoded and decoded again: token count and digests of both."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["ids"].to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(map(len, ids), pa.int64()), pa.array(map(byte_bpe.digest, ids)),
-                 batch["decoded"]], ["doc_id", "n_tokens", "ids_sha256", "decoded"])
-
     decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(docs))
-    return decoded.mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded binary").select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return decoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
