@@ -56,12 +56,11 @@ def square_orders(pages: DataFrame) -> DataFrame:
     return provider_records(pages, "square", "orders")
 
 
-def square_location_filter(orders: DataFrame, pages: DataFrame,
-                           merchants: DataFrame | None) -> DataFrame:
-    """Orders from the merchant's chosen location and a point-of-sale or API source.
+def square_locations(pages: DataFrame, merchants: DataFrame | None) -> DataFrame:
+    """The ``location`` whose orders count, for every merchant that has one.
 
-    The location is ``merchants.square_location_id`` or else the first one
-    listed on the merchant's earliest saved locations page.
+    It is ``merchants.square_location_id`` or else the first one listed on
+    the merchant's earliest saved locations page.
     """
     first_page = (pages.where((F.col("provider") == "square") & (F.col("entity") == "locations"))
                   .groupBy(MERCHANT).agg(F.min("page_id").alias("first_page")))
@@ -75,15 +74,20 @@ def square_location_filter(orders: DataFrame, pages: DataFrame,
                           .alias("location")))
     else:
         chosen = listed.withColumnRenamed("listed_location", "location")
-    chosen = chosen.where(F.col("location").isNotNull())
-    return (orders.join(chosen, MERCHANT, "inner")
+    return chosen.where(F.col("location").isNotNull())
+
+
+def square_location_filter(orders: DataFrame, pages: DataFrame,
+                           merchants: DataFrame | None) -> DataFrame:
+    """Orders from the merchant's chosen location and a point-of-sale or API source."""
+    return (orders.join(square_locations(pages, merchants), MERCHANT, "inner")
             .where((F.col("r.location_id") == F.col("location"))
                    & F.col("r.source.name").isin(*SQUARE_SOURCES))
             .drop("location"))
 
 
-def square_lines(orders: DataFrame) -> DataFrame:
-    """One canonical line per line item of each order (money in cents)."""
+def square_lines(orders: DataFrame, *extra: Column) -> DataFrame:
+    """One canonical line per line item of each order (money in cents), then ``extra`` columns."""
     items = orders.select("*", F.posexplode(F.col("r.line_items")).alias("item_position", "li"))
     qty = F.coalesce(F.col("li.quantity").try_cast("bigint"), F.lit(1).cast("bigint"))
     unit = _zero(F.col("li.base_price_money.amount")).cast(EXACT) / 100
@@ -107,7 +111,7 @@ def square_lines(orders: DataFrame) -> DataFrame:
         money(tax).alias("tax"),
         money(gross - disc + tax).alias("line_total"),
         F.lit("CARD").alias("payment_type"),
-        money(F.lit(0)).alias("tip_amount"))
+        money(F.lit(0)).alias("tip_amount"), *extra)
 
 
 def square_products(pages: DataFrame) -> DataFrame:
