@@ -111,13 +111,13 @@ def test_header_bad_cells_and_status_match_python_reading(spark, upload_root):
 def test_loaded_table_replaces_and_rerun_is_stable(spark, odd, scratch):
     uploads_df = read_table(spark, odd, "csv_uploads")
     jobs.ingest_uploads(uploads_df, scratch)
-    first = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/till_lines").collect())
+    first = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/till_lines.parquet").collect())
     jobs.ingest_uploads(uploads_df, scratch)
-    second = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/till_lines").collect())
+    second = Counter(tuple(r) for r in spark.read.parquet(f"{scratch}/till_lines.parquet").collect())
     assert first == second
     loaded = {r.merchant_id: r.rows for r in cu.upload_status(uploads_df).collect()
               if r.status == "loaded" and r.kind == "transactions"}
-    per = Counter(r.merchant_id for r in spark.read.parquet(f"{scratch}/till_lines").collect())
+    per = Counter(r.merchant_id for r in spark.read.parquet(f"{scratch}/till_lines.parquet").collect())
     assert dict(per) == {m: n for m, n in loaded.items() if n}
 
 

@@ -2,10 +2,12 @@
 
     python -m tillflow question cash_drains /data/pos --show 20
     python -m tillflow question executive_snapshot /data/pos --out /data/answers/snapshot
+    python -m tillflow ingest feeds /data/pos /data/providers
 
 ``question`` runs any job of :mod:`tillflow.plans.questions`, ``uploads``,
 ``feeds``, ``nightly`` or :mod:`tillflow.streaming.jobs` by name and shows or
-writes its result.  On a cluster, submit this file with ``spark-submit`` and
+writes its result.  ``ingest`` turns uploaded files or saved provider pages into
+a warehouse folder of their own, which ``question`` can then read.  On a cluster, submit this file with ``spark-submit`` and
 ship the package with ``--py-files``.
 """
 
@@ -16,6 +18,7 @@ import sys
 
 from tillflow.plans import feeds, nightly, questions, uploads
 from tillflow.session import build_session
+from tillflow.sources.tables import read_table, table_path
 from tillflow.streaming import jobs as streams
 
 JOB_MODULES = (questions, uploads, feeds, nightly, streams)
@@ -39,12 +42,23 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--out", help="write the answer here as Parquet, overwriting")
     n = sub.add_parser("nightly", help="answer every cash question for every merchant")
     n.add_argument("root")
+    i = sub.add_parser("ingest", help="load uploads or provider feeds into a folder for questions")
+    i.add_argument("what", choices=["uploads", "feeds"])
+    i.add_argument("root")
+    i.add_argument("target", help="a new folder")
     args = parser.parse_args(argv)
 
     spark = build_session()
     if args.command == "nightly":
         nightly.merchant_overview(spark, args.root).show(20, truncate=False)
         return 0
+    if args.command == "ingest":
+        if args.what == "feeds":
+            feeds.ingest_feeds(spark, args.root, args.target)
+        else:
+            read_table(spark, args.root, "merchants").write.parquet(table_path(args.target, "merchants"))
+            uploads.ingest_uploads(read_table(spark, args.root, "csv_uploads"), args.target)
+        return 0
     df = find_job(args.name)(spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

@@ -18,7 +18,7 @@ from tillflow.schemas import CANONICAL_LINE_COLUMNS
 from tillflow.session import join_path, new_run_dir
 from tillflow.sources.provider_pages import scan_provider_records as scan_records
 from tillflow.sources.sinks import write_by_merchant
-from tillflow.sources.tables import read_table
+from tillflow.sources.tables import read_table, table_path
 
 
 def _pages(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +41,26 @@ def write_feed(lines: DataFrame, catalog: DataFrame | None, provider: str, out_r
     write_by_merchant(payouts, join_path(out_root, f"{provider}_payouts"))
 
 
+def ingest_feeds(spark: SparkSession, root: str, out_root: str) -> None:
+    """Make ``out_root``, a new folder, a warehouse of the provider merchants.
+
+    Holds their sale lines from every provider, stand-in payouts, own cost
+    rows, directory entries and no refunds, so every question can be asked of it.
+    """
+    stored = table_path(out_root, "till_lines")
+    pv.provider_feed_lines(_pages(spark, root), _merchants(spark, root)).write.parquet(stored)
+    lines = spark.read.parquet(stored)
+    sellers = lines.select(MERCHANT).distinct()
+    tables = {
+        "card_payouts": settlement.provider_settlement(lines),
+        "product_master": read_table(spark, root, "product_master").join(sellers, MERCHANT, "left_semi"),
+        "merchants": _merchants(spark, root).join(sellers, MERCHANT, "left_semi"),
+        "refund_log": read_table(spark, root, "refund_log").where(F.lit(False)),
+    }
+    for name, table in tables.items():
+        table.write.parquet(table_path(out_root, name))
+
+
 def scan_provider_records(spark: SparkSession, root: str) -> DataFrame:
     return scan_records(_pages(spark, root))
 

@@ -12,7 +12,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillflow import MERCHANT
 from tillflow.session import join_path
 
 
@@ -21,8 +23,16 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one stored table; filters and projections reach the Parquet reader."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one stored table; filters and projections reach the Parquet reader.
+
+    In a table partitioned by merchant, ids made of digits stay text.
+    """
+    path = table_path(root, name)
+    table = spark.read.parquet(path)
+    if dict(table.dtypes).get(MERCHANT, "string") == "string":
+        return table
+    columns = [StructField(f.name, StringType()) if f.name == MERCHANT else f for f in table.schema]
+    return spark.read.schema(StructType(columns)).parquet(path)
 
 
 @dataclass(frozen=True)
