@@ -50,13 +50,21 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(h)
 
 
+def minimum_hashes(held: np.ndarray) -> np.ndarray:
+    """The sketch of a set that is not empty: its smallest hash under each seed."""
+    low = np.full(SKETCH, np.iinfo(np.uint64).max)
+    for start in range(0, len(held), 512):
+        low = np.minimum(low, (held[start:start + 512, None] * SEEDS).min(axis=0))
+    return (low >> np.uint64(33)).astype(np.int32)
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for text in batch["text"].to_pylist():
                 held = shingles(text or "")
-                low = [int((held * s).min() >> np.uint64(33)) for s in SEEDS] if len(held) else []
+                low = minimum_hashes(held) if len(held) else []
                 rows.append((int(held.sum(dtype=np.uint64).view(np.int64)), len(held), low))
             columns = list(zip(*rows, strict=True)) or [[], [], []]
             yield pa.RecordBatch.from_arrays(
