@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.numbering import join_null_safe
 from tillflow.session import new_run_dir
 
 
@@ -39,9 +38,14 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose (doc_id, digest) stands in ``kept``, each once."""
-    digest = free_name(docs, "_digest")
-    tagged = docs.withColumn(digest, text_digest())
-    return (join_null_safe(tagged, kept.select("doc_id", F.col("digest").alias(digest)),
-                           ["doc_id", digest], "left_semi")
-            .dropDuplicates(["doc_id", digest]).drop(digest))
+    """The rows of ``docs`` whose (doc_id, digest) stands in ``kept``, each once.
+
+    Joins on plain columns, a null id having a value of its own, so that the
+    texts are shuffled once for both steps.
+    """
+    known_id = F.coalesce(F.col("doc_id").cast("bigint").cast("string"), F.lit(""))
+    key, digest = free_name(docs, "_key"), free_name(docs, "_digest")
+    wanted = kept.select(known_id.alias(key), F.col("digest").alias(digest))
+    return (docs.withColumn(digest, text_digest()).withColumn(key, known_id)
+            .join(wanted, [key, digest], "left_semi")
+            .dropDuplicates([key, digest]).drop(key, digest))
