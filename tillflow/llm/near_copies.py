@@ -15,6 +15,7 @@ exactly and every link is counted once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     sketched = sets.where("shingles > 0").select(F.col("content").alias("node"), "sketch")
     level = save(sketched.select("node", F.lit(0).cast("bigint").alias("parent"),
                                  F.explode(_paths(F.lit(0).cast("bigint"), RUNS)).alias("bucket")), "paths")
-    pairs, above = [], None
+    small, pairs, above = [], [], None
     for depth in range(DEPTH):
         sizes = level.groupBy("bucket", "parent").agg(
             F.count(F.lit(1)).alias("held"), F.bit_xor(F.xxhash64("node")).alias("members")).where("held > 1")
@@ -104,9 +105,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
         # Most linked pairs meet in many buckets; equal buckets are compared once.
         distinct = sizes.where(F.col("held") <= SMALL_BUCKET).groupBy("held", "members").agg(
             F.min("bucket").alias("bucket"))
-        small = level.join(distinct.select("bucket"), "bucket")
-        pairs.append(small.select("bucket", "node").join(sketched, "node").groupBy("bucket")
-                     .applyInPandas(_compare_sketches, "a long, b long"))
+        small.append(level.join(distinct.select("bucket"), "bucket").select("bucket", "node"))
         large = sizes.where(F.col("held") > SMALL_BUCKET)
         dense = level.join(large.where(alike).select("bucket"), "bucket")
         if depth:
@@ -118,10 +117,10 @@ def _candidates(sets: DataFrame) -> DataFrame:
         level = save(level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "bucket")
                      .join(sketched, "node").select("node", F.col("bucket").alias("parent"),
                                                     F.explode(_paths(F.col("bucket"), 1)).alias("bucket")), "paths")
-    found = pairs[0]
-    for more in pairs[1:]:
-        found = found.union(more)
-    return found
+    compared = (reduce(DataFrame.union, small).join(sketched, "node")
+                .repartition("bucket").sortWithinPartitions("bucket")
+                .mapInArrow(_compare_buckets, "a long, b long"))
+    return reduce(DataFrame.union, pairs, compared)
 
 
 def _stars(nodes: np.ndarray, linked: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
@@ -135,11 +134,30 @@ def _stars(nodes: np.ndarray, linked: list[tuple[int, np.ndarray]]) -> list[tupl
     return list(zip(nodes[moved].tolist(), nodes[root[moved]].tolist(), strict=True))
 
 
-def _compare_sketches(bucket: pd.DataFrame) -> pd.DataFrame:
-    sketches, nodes = np.stack(bucket.sketch), bucket.node.to_numpy()
-    linked = [(i, i + 1 + np.flatnonzero((sketches[i + 1:] == sketches[i]).mean(axis=1)
-                                         >= SIMILARITY - SKETCH_SLACK)) for i in range(len(nodes) - 1)]
-    return pd.DataFrame(_stars(nodes, [x for x in linked if len(x[1])]), columns=["a", "b"], dtype="int64")
+def _similar(nodes: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+    """Links within one small bucket, as stars."""
+    if len(nodes) < 2:
+        return []
+    alike = np.count_nonzero(sketches[:, None] == sketches, axis=2) >= (SIMILARITY - SKETCH_SLACK) * SKETCH
+    return _stars(nodes, [(i, np.flatnonzero(row)) for i, row in enumerate(alike) if row.sum() > 1])
+
+
+def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links within each bucket of rows sorted by bucket; one may go on in the next batch."""
+    def edges(found: list[tuple[int, int]]) -> pa.RecordBatch:
+        both = np.array(found, np.int64).reshape(-1, 2)
+        return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
+
+    left = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, SKETCH), np.int32)
+    for batch in batches:
+        rows = (batch["bucket"].to_numpy(), batch["node"].to_numpy(),
+                batch["sketch"].flatten().to_numpy().reshape(-1, SKETCH))
+        buckets, nodes, sketches = (np.concatenate(c) for c in zip(left, rows, strict=True))
+        starts = np.append(0, np.flatnonzero(np.diff(buckets)) + 1)
+        yield edges([e for a, b in zip(starts[:-1], starts[1:], strict=True)
+                     for e in _similar(nodes[a:b], sketches[a:b])])
+        left = tuple(c[starts[-1]:].copy() for c in (buckets, nodes, sketches))
+    yield edges(_similar(*left[1:]))
 
 
 def _compare_sets(rows: pd.DataFrame) -> pd.DataFrame:
