@@ -108,6 +108,21 @@ def test_header_bad_cells_and_status_match_python_reading(spark, upload_root):
     assert got_status == status
 
 
+def test_bare_quotes_in_unquoted_cells_keep_every_row(spark):
+    # a made-up upload: inch marks, a quoted cell over two lines, text after a closing quote,
+    # and an opening quote that is never closed
+    names = ['12" pizza', 'Tea', 'big, "hot"\nsoup', '9" pan', 'Large cake', 'a""b', '"Rye', 'Bun']
+    cells = ['12" pizza', 'Tea', '"big, ""hot""\nsoup"', '9" pan', '"Large" cake', 'a""b', '"Rye', 'Bun']
+    content = "product_id,product_name,category,cogs\r\n" + "".join(
+        f"{i},{cell},Food,1.00\r\n" for i, cell in enumerate(cells))
+    uploads = spark.createDataFrame(
+        [("u1", "m1", "products", "p.csv", "2025-01-01", content)],
+        "upload_id string, merchant_id string, kind string, file_name string, uploaded_at string, content string")
+    rows = cu.typed_uploads(uploads).orderBy("row_number").collect()
+    assert [(r.product_id, r.product_name, r.category) for r in rows] == [
+        (str(i), name, "Food") for i, name in enumerate(names)]
+
+
 def test_loaded_table_replaces_and_rerun_is_stable(spark, odd, scratch):
     uploads_df = read_table(spark, odd, "csv_uploads")
     jobs.ingest_uploads(uploads_df, scratch)

@@ -32,10 +32,14 @@ from tillflow.schemas import (DATE_COLUMNS, INTEGER_COLUMNS, KINDS, MONEY, MONEY
 
 NA_TOKENS = ["NA", "N/A", "null", "NaN"]
 
-# A record is what stands between line feeds outside quotes, a cell what
-# stands between commas; both patterns expect their separator in front.
-RECORD = r'\n((?:"(?:[^"]++|"")*+"?|[^"\n]++)*+)'
-CELL = r',("(?:[^"]++|"")*+"?|[^,]*+)'
+# A record is what stands between line feeds outside quoted cells, a cell what
+# stands between commas; both patterns expect their separator in front.  A
+# quote opens a quoted cell only as the cell's first character, and only if it
+# is closed again: any other, as in 12" pizza, is plain text.
+QUOTED = r'"(?:[^"]++|"")*+"'
+RECORD = rf'\n((?:{QUOTED})?+[^,\n]*+(?:,(?:{QUOTED})?+[^,\n]*+)*+)'
+CELL = rf',((?:{QUOTED})?+[^,]*+)'
+QUOTED_AND_REST = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 MONEY_PATTERN = r"^[+-]?([0-9]{1,16}(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
@@ -46,7 +50,9 @@ def _cells(record: Column) -> Column:
     """The cells of one CSV record, however many, with quotes taken off."""
     found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL), F.lit(1))
     return F.transform(found, lambda c: F.when(
-        c.startswith('"'), F.replace(F.regexp_replace(c, '^"|"$', ""), F.lit('""'), F.lit('"'))).otherwise(c))
+        c.startswith('"') & c.rlike(QUOTED_AND_REST),
+        F.concat(F.replace(F.regexp_extract(c, QUOTED_AND_REST, 1), F.lit('""'), F.lit('"')),
+                 F.regexp_extract(c, QUOTED_AND_REST, 2))).otherwise(c))
 
 
 def _records(content: Column) -> Column:
