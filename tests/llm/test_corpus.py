@@ -93,6 +93,33 @@ def test_near_copies_match_brute_force(docs, nothing):
     assert near_copies.find_near_copies(nothing).count() == 0
 
 
+def test_near_copies_are_found_with_the_stated_recall():
+    # Sketches of one pair in 10,000 at the threshold agree in fewer than 84 of 128 places.
+    pair = np.zeros((2, near_copies.SKETCH), np.int32)
+    pair[1, 84:] = 1
+    assert near_copies._similar(np.array([1, 2]), pair) == [(2, 1)]
+    # Simulated runs: each chosen place in which the sketches agree is a bucket that holds both.
+    rng = np.random.default_rng(5)
+    for splits in (2, 5):
+        runs = near_copies.runs_needed(splits)
+        agreeing = rng.binomial(near_copies.SKETCH, near_copies.SIMILARITY, 200_000)
+        shared = np.full(len(agreeing), runs)
+        for _ in range(splits):
+            shared = rng.binomial(shared * agreeing, 1 / (near_copies.SIMILARITY * near_copies.SKETCH))
+        assert np.mean(shared == 0) < 1.5e-4
+
+
+def test_near_copies_in_crowded_buckets_are_found(spark):
+    # Every place has one of three values, so that buckets of thousands of sets are split again and again.
+    rng = np.random.default_rng(6)
+    one = rng.integers(0, 3, (3000, near_copies.SKETCH))
+    other = np.where(rng.random(one.shape).argsort(axis=1) < 26, (one + 1) % 3, one)
+    rows = [(i, 9, s.tolist()) for i, s in enumerate(np.concatenate([one, other]))]
+    sets = spark.createDataFrame(rows, "content long, shingles long, sketch array<int>")
+    root = {r.node: r.root for r in components.components(near_copies._candidates(sets)).collect()}
+    assert [i for i in range(3000) if i not in root or root[i] != root.get(i + 3000)] == []
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 20")
     roots = {r.node: r.root for r in components.components(edges).collect()}

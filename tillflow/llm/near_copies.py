@@ -4,9 +4,9 @@ Two texts are linked when the sets of their five-word shingles have a Jaccard
 similarity of at least 0.8.  Every distinct set gets a sketch of minimum
 hashes.  Starting from all sets, a bucket is split by the values of a few
 randomly chosen sketch places; on average a set goes to 1 / similarity child
-buckets, so linked pairs survive any depth while others part.  Small buckets
-are compared by brute force, and independent runs repeat the descent until a
-linked pair is missed with negligible probability.
+buckets, while others part.  Small buckets are compared by brute force.  Each
+split may lose a linked pair, so independent runs repeat the descent until a
+pair is found with the stated recall at the depth that was reached.
 
 The candidates this finds form groups; within each group, sets are compared
 exactly and every link is counted once.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -31,10 +32,10 @@ from tillflow.llm.text_codes import codes_of, mix, word_hashes
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCH = 128
-RUNS = 12              # a pair at the threshold is missed once in some 10,000 times
+RECALL = 0.9999        # chance that a pair at the threshold is found
 SMALL_BUCKET = 200
 DEPTH = 6
-SKETCH_SLACK = 0.12    # over three standard errors of a sketched similarity
+SKETCH_SLACK = 0.15    # a pair at the threshold looks less similar once in some 20,000 times
 BLOCK_SHINGLES = 2_000_000
 SEEDS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -78,20 +79,43 @@ def _sketches(docs: DataFrame) -> DataFrame:
         sketch, "doc_id long, digest binary, content long, shingles long, sketch array<int>")
 
 
-def _paths(seed: Column, runs: int) -> Column:
-    """The child buckets of a bucket: hashes of the chosen sketch places and their values."""
+def runs_needed(splits: int) -> int:
+    """Runs that find a pair at the threshold with a chance of RECALL after so many splits.
+
+    Given the number of places in which its sketches agree, the buckets that
+    hold both sets form a branching process, which may die out in each run.
+    """
+    agreeing = np.arange(SKETCH + 1)
+    chance = np.array([comb(SKETCH, k) * SIMILARITY ** k * (1 - SIMILARITY) ** (SKETCH - k) for k in range(SKETCH + 1)])
+    chance[agreeing < (SIMILARITY - SKETCH_SLACK) * SKETCH] = 0
+    if chance.sum() <= RECALL:
+        raise ValueError("SKETCH_SLACK is too small for RECALL")
+    lost = np.zeros(SKETCH + 1)
+    for _ in range(splits):
+        lost = (1 - (1 - lost) / (SIMILARITY * SKETCH)) ** agreeing
+    runs = 1
+    while chance @ (1 - lost ** runs) < RECALL:
+        runs += 1
+    return runs
+
+
+def _paths(seed: Column, first: int, last: int) -> Column:
+    """A bucket's child buckets in runs ``first`` to ``last - 1``: hashes of the chosen sketch places and their values."""
     chance = int((1 << 20) / (SIMILARITY * SKETCH))
-    places = F.sequence(F.lit(0), F.lit(SKETCH * runs - 1))
+    places = F.sequence(F.lit(SKETCH * first), F.lit(SKETCH * last - 1))
     chosen = F.filter(places, lambda i: F.pmod(F.xxhash64(seed, i), F.lit(1 << 20)) < chance)
     return F.transform(chosen, lambda i: F.xxhash64(seed, i, F.get("sketch", i % SKETCH)))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of sets whose sketches look similar, as stars within each bucket."""
-    sketched = sets.where("shingles > 0").select(F.col("content").alias("node"), "sketch")
+def _descend(sketched: DataFrame, first: int, last: int) -> tuple[list[DataFrame], list[DataFrame], int, DataFrame | None]:
+    """Runs ``first`` to ``last - 1`` of the descent.
+
+    Returns the small buckets' members, stars within buckets of like texts, the
+    number of splits, and the sets whose buckets were split more than twice.
+    """
     level = save(sketched.select("node", F.lit(0).cast("bigint").alias("parent"),
-                                 F.explode(_paths(F.lit(0).cast("bigint"), RUNS)).alias("bucket")), "paths")
-    small, pairs, above = [], [], None
+                                 F.explode(_paths(F.lit(0).cast("bigint"), first, last)).alias("bucket")), "paths")
+    small, pairs, above, crowded = [], [], None, None
     for depth in range(DEPTH):
         sizes = level.groupBy("bucket", "parent").agg(
             F.count(F.lit(1)).alias("held"), F.bit_xor(F.xxhash64("node")).alias("members")).where("held > 1")
@@ -109,14 +133,31 @@ def _candidates(sets: DataFrame) -> DataFrame:
         large = sizes.where(F.col("held") > SMALL_BUCKET)
         dense = level.join(large.where(alike).select("bucket"), "bucket")
         if depth:
-            first = dense.groupBy("bucket").agg(F.min("node").alias("b"))
-            pairs.append(dense.join(first, "bucket").select(F.col("node").alias("a"), "b"))
+            first_node = dense.groupBy("bucket").agg(F.min("node").alias("b"))
+            pairs.append(dense.join(first_node, "bucket").select(F.col("node").alias("a"), "b"))
         above = large.where(~alike).select(F.col("bucket").alias("parent"), F.col("held").alias("parent_held"))
         if above.isEmpty():
             break
-        level = save(level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "bucket")
-                     .join(sketched, "node").select("node", F.col("bucket").alias("parent"),
-                                                    F.explode(_paths(F.col("bucket"), 1)).alias("bucket")), "paths")
+        split = level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "bucket")
+        if depth == 1:
+            crowded = split.select("node").distinct()
+        level = save(split.join(sketched, "node").select("node", F.col("bucket").alias("parent"),
+                                                         F.explode(_paths(F.col("bucket"), 0, 1)).alias("bucket")), "paths")
+    return small, pairs, depth + 1, crowded
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets whose sketches look similar, as stars within each bucket."""
+    sketched = sets.where("shingles > 0").select(F.col("content").alias("node"), "sketch")
+    # The first runs suffice for two splits; only sets in buckets split more often need others.
+    done = runs_needed(2)
+    small, pairs, splits, crowded = _descend(sketched, 0, done)
+    if crowded is not None:
+        crowded = save(sketched.join(crowded, "node", "left_semi"), "crowded")
+    while done < (runs := runs_needed(splits)):
+        more_small, more_pairs, reached, _ = _descend(crowded, done, runs)
+        small, pairs = small + more_small, pairs + more_pairs
+        done, splits = runs, max(splits, reached)
     compared = (reduce(DataFrame.union, small).join(sketched, "node")
                 .repartition("bucket").sortWithinPartitions("bucket")
                 .mapInArrow(_compare_buckets, "a long, b long"))
