@@ -262,6 +262,17 @@ def test_quality_without_labels_finds_junk(spark, docs, nothing):
     assert weak_quality.score_quality(nothing).count() == 0
 
 
+def test_quality_learns_from_distinct_texts_and_counts_every_vote(spark, monkeypatch):
+    seen = {}
+    posteriors, train = weak_quality.vote_posteriors, weak_quality._train
+    monkeypatch.setattr(weak_quality, "vote_posteriors", lambda p, n: seen.update(votes=n.sum()) or posteriors(p, n))
+    monkeypatch.setattr(weak_quality, "_train", lambda rows, good: seen.update(rows=rows) or train(rows, good))
+    texts = [" ".join(words(max(0, i - 300), 30)) for i in range(400)]  # the first 301 are equal
+    weak_quality.fit(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), 120)
+    assert seen["votes"] == 400
+    assert len(seen["rows"]) == len({bytes(r["at"]) + bytes(r["weight"]) for r in seen["rows"]}) == 100
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((1500, 12)).round(2) * rng.uniform(0.5, 2, (1500, 1))

@@ -120,37 +120,42 @@ def fit(docs: DataFrame, most_rows: int = 6_000) -> np.ndarray:
     """Weights of the scorer.
 
     The votes of all documents are counted; the scorer itself is trained on at
-    most about ``most_rows`` documents, chosen by a hash of their text.
+    most about ``most_rows`` distinct texts, chosen by their hash, so that a
+    much-copied text takes one place and not those of others.
     """
-    share = min(1.0, most_rows / max(1, docs.count()))
+    key = F.xxhash64(F.col("text").cast("string"))
+    share = min(1.0, most_rows / max(1, docs.agg(F.approx_count_distinct(key)).first()[0]))
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[int, int] = {}
+        taken: set[int] = set()
         for batch in batches:
             rows = []
-            for text, chosen in zip(batch["text"].to_pylist(), batch["chosen"].to_pylist(), strict=True):
-                if chosen:
+            for text, key, chosen in zip(*[batch[c].to_pylist() for c in ("text", "key", "chosen")], strict=True):
+                if chosen and key not in taken:
+                    taken.add(key)
                     at, weight, cast = features(text or "")
-                    rows.append((cast, 1, at.tobytes(), weight.tobytes()))
+                    rows.append((cast, 1, key, at.tobytes(), weight.tobytes()))
                 else:
                     cast = votes(measure(text or "")[0])
                     counts[cast] = counts.get(cast, 0) + 1
             yield _batch(rows)
-        yield _batch([(v, n, None, None) for v, n in counts.items()])
+        yield _batch([(v, n, None, None, None) for v, n in counts.items()])
 
     def _batch(rows: list) -> pa.RecordBatch:
-        columns = list(zip(*rows, strict=True)) or [[], [], [], []]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
-            ["votes", "n", "at", "weight"])
-
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))
-    seen = save(docs.select(F.col("text").cast("string"), chosen.alias("chosen")).mapInArrow(
-        look, "votes long, n long, at binary, weight binary"), "quality-votes")
+        columns = list(zip(*rows, strict=True)) or [[], [], [], [], []]
+        types = pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                          ["votes", "n", "key", "at", "weight"])
+
+    chosen = F.pmod(key, F.lit(1 << 20)) < int(share * (1 << 20))
+    seen = save(docs.select(F.col("text").cast("string"), key.alias("key"), chosen.alias("chosen")).mapInArrow(
+        look, "votes long, n long, key long, at binary, weight binary"), "quality-votes")
     patterns = seen.groupBy("votes").agg(F.sum("n").alias("n")).toPandas()
     good = dict(zip(patterns.votes, vote_posteriors(patterns.votes.to_numpy(int), patterns.n.to_numpy(float)),
                     strict=True))
-    return _train(seen.where("at IS NOT NULL").orderBy(F.xxhash64("at")).limit(2 * most_rows).collect(), good)
+    sample = seen.where("at IS NOT NULL").dropDuplicates(["key"])
+    return _train(sample.orderBy(F.xxhash64("at")).limit(2 * most_rows).collect(), good)
 
 
 def quality(docs: DataFrame, weights: np.ndarray) -> Column:
