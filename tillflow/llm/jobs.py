@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from tillflow.llm import (
     byte_bpe,
     exact_dedup,
+    hard_negatives,
     kd_shards,
+    language_net,
     near_copies,
     projected_search,
     secret_ledger,
+    source_divergence,
     source_mix,
     subword_lm,
     toxic_passages,
@@ -25,9 +28,9 @@ from tillflow.llm import (
 from tillflow.sources.tables import read_table
 
 
-def held_out(parts: int) -> Column:
+def held_out(parts: int, part: int = 1) -> Column:
     """One in ``parts`` documents, picked by doc_id: those no model may learn from."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == 1
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts)) == part
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
@@ -98,3 +101,26 @@ def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
     out = held_out(5)
     return subword_lm.score_documents(read_table(spark, root, "documents"), ~out).select(
         "doc_id", out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def hard_negative_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives for every hundredth vector.
+
+    One label in seven is taken to be wrong: rows whose vec_id is divisible by
+    7 count as members of the next class.
+    """
+    vectors = read_table(spark, root, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(vectors.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
+def source_wording(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's wording lies from the others of its language, and its telling terms."""
+    return source_divergence.audit_sources(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every text, learned from three quarters of the documents."""
+    docs, out = read_table(spark, root, "documents"), held_out(4, 2)
+    net = language_net.fit(docs.where(~out))
+    return language_net.identify(docs, net).select("doc_id", out.alias("held_out"), "lang_pred", "score")
