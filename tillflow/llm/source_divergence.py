@@ -48,15 +48,16 @@ def _within(sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-COUNTS = ("bucket int, lang string, source string, first long, chunks string, times array<long>, "
-          "held array<int>, docs array<int>")
+COUNTS = ("bucket int, first long, langs array<string>, sources array<string>, sizes array<int>, chunks string, "
+          "times array<long>, held array<int>, docs array<int>")
 
 
 def _count_chunks(buckets: int, least: int):
-    """A task function: chunks of each batch of documents, packed by bucket, language and source.
+    """A task function: chunks of each batch of documents, one row for each bucket.
 
-    ``held`` is the number of documents with a chunk; ``docs`` lists them,
-    counted from row ``first``, for chunks held by fewer than ``least``.
+    A row lists languages and sources, the number of chunks of each, and then
+    all chunks.  ``held`` is the number of documents with a chunk; ``docs``
+    lists them, counted from row ``first``, if they are fewer than ``least``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,21 +80,25 @@ def _count_chunks(buckets: int, least: int):
             first = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(code, prepend=-1) != 0))
             held = np.diff(np.append(first, len(code)))
             listed = np.repeat(held < least, held)
-            # One row for each bucket and group, holding all of its chunks.
-            starts = np.flatnonzero(np.diff(row[first], prepend=-1))
-            sizes = np.diff(np.append(starts, len(first)))
+            # Chunks lie within groups, and groups within buckets.
+            groups_at = np.flatnonzero(np.diff(row[first], prepend=-1))
+            own = doc[first[groups_at]]
+            buckets_at = np.flatnonzero(np.diff(bucket[code[first[groups_at]]], prepend=-1))
+            chunks_at = np.append(groups_at, len(first))[np.append(buckets_at, len(groups_at))]
+            per_group = np.diff(np.append(groups_at, len(first)))
+            per_bucket, chunks_each = np.diff(np.append(buckets_at, len(groups_at))), np.diff(chunks_at)
             listed_before = np.append(0, np.cumsum(listed))[np.append(first, len(code))]
-            per_row = np.diff(listed_before[np.append(starts, len(first))])
-            own = doc[first[starts]]
             joined = pc.binary_join(pa.ListArray.from_arrays(
-                pa.array(np.append(starts, len(first)), pa.int32()), names.take(pa.array(code[first]))), " ")
+                pa.array(chunks_at, pa.int32()), names.take(pa.array(code[first]))), " ")
             yield pa.RecordBatch.from_arrays([
-                pa.array(bucket[code[first[starts]]], pa.int32()), batch["lang"].take(pa.array(own)),
-                batch["source"].take(pa.array(own)), pa.array(np.full(len(starts), batch["row"][0].as_py())),
-                joined,
-                _lists(np.add.reduceat(times, first) if len(first) else times, sizes, pa.int64()),
-                _lists(held, sizes, pa.int32()), _lists(doc[listed], per_row, pa.int32()),
-            ], ["bucket", "lang", "source", "first", "chunks", "times", "held", "docs"])
+                pa.array(bucket[code[first[groups_at[buckets_at]]]], pa.int32()),
+                pa.array(np.full(len(buckets_at), batch["row"][0].as_py())),
+                _lists(batch["lang"].take(pa.array(own)), per_bucket, pa.string()),
+                _lists(batch["source"].take(pa.array(own)), per_bucket, pa.string()),
+                _lists(per_group, per_bucket, pa.int32()), joined,
+                _lists(np.add.reduceat(times, first) if len(first) else times, chunks_each, pa.int64()),
+                _lists(held, chunks_each, pa.int32()), _lists(doc[listed], np.diff(listed_before[chunks_at]), pa.int32()),
+            ], ["bucket", "first", "langs", "sources", "sizes", "chunks", "times", "held", "docs"])
 
     return count
 
@@ -125,18 +130,20 @@ def _join_terms(least: int):
 
         # One entry for each chunk of a row and each term in it.
         code = coded.indices.to_numpy()
-        row = np.repeat(np.arange(table.num_rows), split.value_lengths().to_numpy())
-        times, held = (table[c].combine_chunks().flatten().to_numpy() for c in ("times", "held"))
+        langs, sources = (table[c].combine_chunks().flatten() for c in ("langs", "sources"))
+        per_group, times, held = (table[c].combine_chunks().flatten().to_numpy() for c in ("sizes", "times", "held"))
+        first = np.repeat(table["first"].to_numpy(), table["langs"].combine_chunks().value_lengths().to_numpy())
+        row = np.repeat(np.arange(len(langs)), per_group)
         sizes = per_chunk[code]
         entry = np.repeat(np.arange(len(code)), sizes)
         own = term[before[code[entry]] + _within(sizes)]
-        groups = table.select(["lang", "source"]).to_pandas()
+        groups = pa.table([langs, sources], ["lang", "source"]).to_pandas()
         by_source = groups.groupby(["lang", "source"], sort=False).ngroup().to_numpy()
         by_lang = groups.groupby("lang", sort=False).ngroup().to_numpy()
         key, n = _sums(by_source[row[entry]] * len(names) + own, times[entry])
         example = np.unique(by_source, return_index=True)[1]
         at = example[key // max(1, len(names))]
-        counts = pa.table([table["lang"].take(at), table["source"].take(at), names.take(key % max(1, len(names))),
+        counts = pa.table([langs.take(at), sources.take(at), names.take(key % max(1, len(names))),
                            pa.array(n), pa.nulls(len(n), pa.int64()), pa.nulls(len(n), pa.list_(pa.int64()))],
                           ["lang", "source", "term", "n", "held", "docs"])
 
@@ -145,7 +152,7 @@ def _join_terms(least: int):
         known = np.unique(place[held[entry] >= least])
         listed = np.where(held < least, held, 0)
         docs = (table["docs"].combine_chunks().flatten().to_numpy()
-                + np.repeat(table["first"].to_numpy()[row], listed))
+                + np.repeat(first[row], listed))
         open_ = np.flatnonzero((held[entry] < least) & ~np.isin(place, known))
         spread = listed[entry[open_]]
         which = np.repeat(place[open_], spread)
@@ -159,7 +166,7 @@ def _join_terms(least: int):
         at = np.unique(by_lang, return_index=True)[1]
         both = np.append(key, known)
         lists = _lists(doc[np.repeat(few, distinct)], np.append(np.where(few, distinct, 0), np.zeros(len(known), int)), pa.int64())
-        held_rows = pa.table([table["lang"].take(at[both // max(1, len(names))]), pa.nulls(len(both), pa.string()),
+        held_rows = pa.table([langs.take(at[both // max(1, len(names))]), pa.nulls(len(both), pa.string()),
                               names.take(both % max(1, len(names))), pa.nulls(len(both), pa.int64()),
                               pa.array(np.append(np.minimum(distinct, least), np.full(len(known), least))), lists],
                              ["lang", "source", "term", "n", "held", "docs"])
