@@ -12,8 +12,9 @@ def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (smallest node it is linked with) for every node of ``edges`` (a, b).
 
     Alternating large-star and small-star steps (Kiveris and others, 2014) turn
-    every component into a star around its smallest node.  Each step only
-    moves edges, so a hub's neighbours are never gathered in one place.
+    every component into a star around its smallest node.  Smallest neighbours
+    are saved before they are joined back, so that adaptive execution may split
+    a hub's edges over tasks.
     """
     def upward(pairs: DataFrame) -> DataFrame:
         return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"),
@@ -27,9 +28,9 @@ def components(edges: DataFrame) -> DataFrame:
                 now.select("b", "b").distinct())
         before = state
         both = now.union(now.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        least = save(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = save(upward(both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
                                                                      F.col("m").alias("b"))), "edges")
-        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        least = save(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         now = save(upward(large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                           .union(least)), "edges")

@@ -33,6 +33,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCH = 128
 RECALL = 0.9999        # chance that a pair at the threshold is found
+FIRST_RUNS = 2
 SMALL_BUCKET = 200
 DEPTH = 6
 SKETCH_SLACK = 0.15    # a pair at the threshold looks less similar once in some 20,000 times
@@ -107,18 +108,20 @@ def _paths(seed: Column, first: int, last: int) -> Column:
     return F.transform(chosen, lambda i: F.xxhash64(seed, i, F.get("sketch", i % SKETCH)))
 
 
-def _descend(sketched: DataFrame, first: int, last: int) -> tuple[list[DataFrame], list[DataFrame], int, DataFrame | None]:
-    """Runs ``first`` to ``last - 1`` of the descent.
+def _descend(sketched: DataFrame, first: int, last: int) -> tuple[DataFrame, int, DataFrame | None]:
+    """Runs ``first`` to ``last - 1`` of the descent, over the columns node, root and sketch.
 
-    Returns the small buckets' members, stars within buckets of like texts, the
-    number of splits, and the sets whose buckets were split more than twice.
+    Buckets whose sets all have one ``root`` are linked already and go no
+    further.  Returns new links (a, b), the number of splits, and the sets
+    whose buckets were split more than twice.
     """
-    level = save(sketched.select("node", F.lit(0).cast("bigint").alias("parent"),
+    level = save(sketched.select("node", "root", F.lit(0).cast("bigint").alias("parent"),
                                  F.explode(_paths(F.lit(0).cast("bigint"), first, last)).alias("bucket")), "paths")
     small, pairs, above, crowded = [], [], None, None
     for depth in range(DEPTH):
         sizes = level.groupBy("bucket", "parent").agg(
-            F.count(F.lit(1)).alias("held"), F.bit_xor(F.xxhash64("node")).alias("members")).where("held > 1")
+            F.count(F.lit(1)).alias("held"), F.bit_xor(F.xxhash64("node")).alias("members"),
+            F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").drop("low", "high")
         if above is not None:
             sizes = sizes.join(above, "parent")
         else:
@@ -129,39 +132,50 @@ def _descend(sketched: DataFrame, first: int, last: int) -> tuple[list[DataFrame
         # Most linked pairs meet in many buckets; equal buckets are compared once.
         distinct = sizes.where(F.col("held") <= SMALL_BUCKET).groupBy("held", "members").agg(
             F.min("bucket").alias("bucket"))
-        small.append(level.join(distinct.select("bucket"), "bucket").select("bucket", "node"))
-        large = sizes.where(F.col("held") > SMALL_BUCKET)
-        dense = level.join(large.where(alike).select("bucket"), "bucket")
+        small.append(save(level.join(distinct.select("bucket"), "bucket").select("bucket", "node"), "small-buckets"))
+        above = save(sizes.where(F.col("held") > SMALL_BUCKET).select(
+            F.col("bucket").alias("parent"), F.col("held").alias("parent_held"), alike.alias("alike")), "large-buckets")
+        if above.isEmpty():
+            break
         if depth:
+            dense = level.join(above.where("alike").select(F.col("parent").alias("bucket")), "bucket")
             first_node = dense.groupBy("bucket").agg(F.min("node").alias("b"))
-            pairs.append(dense.join(first_node, "bucket").select(F.col("node").alias("a"), "b"))
-        above = large.where(~alike).select(F.col("bucket").alias("parent"), F.col("held").alias("parent_held"))
+            pairs.append(save(dense.join(first_node, "bucket").select(F.col("node").alias("a"), "b"), "alike"))
+        above = above.where("NOT alike").drop("alike")
         if above.isEmpty():
             break
-        split = level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "bucket")
+        split = level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "root", "bucket")
         if depth == 1:
             crowded = split.select("node").distinct()
-        level = save(split.join(sketched, "node").select("node", F.col("bucket").alias("parent"),
-                                                         F.explode(_paths(F.col("bucket"), 0, 1)).alias("bucket")), "paths")
-    return small, pairs, depth + 1, crowded
+        level = save(split.join(sketched.drop("root"), "node").select(
+            "node", "root", F.col("bucket").alias("parent"), F.explode(_paths(F.col("bucket"), 0, 1)).alias("bucket")), "paths")
+    # A byte of each place tells sets apart well enough: places agree by chance once in 256 times.
+    marks = sketched.select("node", F.transform("sketch", lambda v: (v.bitwiseAND(255) - 128).cast("tinyint")).alias("marks"))
+    compared = (reduce(DataFrame.union, small).join(marks, "node")
+                .repartition("bucket").sortWithinPartitions("bucket")
+                .mapInArrow(_compare_buckets, "a long, b long"))
+    return save(reduce(DataFrame.union, pairs, compared), "links"), depth + 1, crowded
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets whose sketches look similar, as stars within each bucket."""
     sketched = sets.where("shingles > 0").select(F.col("content").alias("node"), "sketch")
-    # The first runs suffice for two splits; only sets in buckets split more often need others.
+    # Two runs link most of what is alike; the others only look at buckets that are not linked yet.
+    found, splits, crowded = _descend(sketched.withColumn("root", F.col("node")), 0, FIRST_RUNS)
+    known = save(components(found), "linked")
+    rooted = sketched.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    # The runs for two splits suffice unless buckets are split more often; then only their sets need others.
     done = runs_needed(2)
-    small, pairs, splits, crowded = _descend(sketched, 0, done)
-    if crowded is not None:
-        crowded = save(sketched.join(crowded, "node", "left_semi"), "crowded")
+    more, reached, also = _descend(rooted, FIRST_RUNS, done)
+    links, splits = [known.select(F.col("node").alias("a"), F.col("root").alias("b")), more], max(splits, reached)
+    crowded = [c for c in (crowded, also) if c is not None]
+    if crowded:
+        rooted = save(rooted.join(reduce(DataFrame.union, crowded).distinct(), "node", "left_semi"), "crowded")
     while done < (runs := runs_needed(splits)):
-        more_small, more_pairs, reached, _ = _descend(crowded, done, runs)
-        small, pairs = small + more_small, pairs + more_pairs
+        more, reached, _ = _descend(rooted, done, runs)
+        links.append(more)
         done, splits = runs, max(splits, reached)
-    compared = (reduce(DataFrame.union, small).join(sketched, "node")
-                .repartition("bucket").sortWithinPartitions("bucket")
-                .mapInArrow(_compare_buckets, "a long, b long"))
-    return reduce(DataFrame.union, pairs, compared)
+    return reduce(DataFrame.union, links)
 
 
 def _stars(nodes: np.ndarray, linked: list[tuple[int, np.ndarray]]) -> list[tuple[int, int]]:
@@ -189,10 +203,10 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         both = np.array(found, np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(both[:, 0]), pa.array(both[:, 1])], ["a", "b"])
 
-    left = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, SKETCH), np.int32)
+    left = np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, SKETCH), np.int8)
     for batch in batches:
         rows = (batch["bucket"].to_numpy(), batch["node"].to_numpy(),
-                batch["sketch"].flatten().to_numpy().reshape(-1, SKETCH))
+                batch["marks"].flatten().to_numpy().reshape(-1, SKETCH))
         buckets, nodes, sketches = (np.concatenate(c) for c in zip(left, rows, strict=True))
         starts = np.append(0, np.flatnonzero(np.diff(buckets)) + 1)
         yield edges([e for a, b in zip(starts[:-1], starts[1:], strict=True)

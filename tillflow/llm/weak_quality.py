@@ -102,15 +102,22 @@ def _train(rows: list, good: dict[int, float]) -> np.ndarray:
     weights = np.zeros((1 << BITS) + len(HEURISTICS) * LEVELS + 1, np.float64)
     if not rows:
         return weights
-    at = np.concatenate([np.frombuffer(r.at, np.int32) for r in rows])
-    x = np.concatenate([np.frombuffer(r.weight, np.float32) for r in rows])
-    owner = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r.at) // 4 for r in rows])
-    y = np.array([good[r.votes] for r in rows])
+    parts = []
+    for start in range(0, len(rows), 512):  # small parts keep what is computed on them small
+        own = rows[start:start + 512]
+        parts.append((np.concatenate([np.frombuffer(r.at, np.int32) for r in own]),
+                      np.concatenate([np.frombuffer(r.weight, np.float32) for r in own]),
+                      np.repeat(np.arange(len(own), dtype=np.int32), [len(r.at) // 4 for r in own]),
+                      np.array([good[r.votes] for r in own])))
     past = np.full(len(weights), 1e-8)
     for _ in range(150):
-        p = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weights[at] * x, len(rows)) + weights[-1], -30, 30)))
-        slope = np.bincount(at, x * (p - y)[owner], len(weights)) / len(rows) + 1e-6 * weights
-        slope[-1] = (p - y).mean()
+        slope = np.zeros(len(weights))
+        for at, x, owner, y in parts:
+            p = 1 / (1 + np.exp(-np.clip(np.bincount(owner, weights[at] * x, len(y)) + weights[-1], -30, 30)))
+            slope += np.bincount(at, x * (p - y)[owner], len(weights))
+            slope[-1] += (p - y).sum()
+        slope /= len(rows)
+        slope[:-1] += 1e-6 * weights[:-1]
         past += slope ** 2
         weights -= 0.3 * slope / np.sqrt(past)
     return weights
