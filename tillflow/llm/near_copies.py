@@ -108,14 +108,15 @@ def _paths(seed: Column, first: int, last: int) -> Column:
     return F.transform(chosen, lambda i: F.xxhash64(seed, i, F.get("sketch", i % SKETCH)))
 
 
-def _descend(sketched: DataFrame, first: int, last: int) -> tuple[DataFrame, int, DataFrame | None]:
-    """Runs ``first`` to ``last - 1`` of the descent, over the columns node, root and sketch.
+def _descend(sketched: DataFrame, linked: DataFrame, first: int, last: int) -> tuple[DataFrame, int, DataFrame | None]:
+    """Runs ``first`` to ``last - 1`` of the descent, over the columns node and sketch.
 
-    Buckets whose sets all have one ``root`` are linked already and go no
+    Buckets whose sets all have one root in ``linked`` (node, root) go no
     further.  Returns new links (a, b), the number of splits, and the sets
     whose buckets were split more than twice.
     """
-    level = save(sketched.select("node", "root", F.lit(0).cast("bigint").alias("parent"),
+    rooted = sketched.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    level = save(rooted.select("node", "root", F.lit(0).cast("bigint").alias("parent"),
                                  F.explode(_paths(F.lit(0).cast("bigint"), first, last)).alias("bucket")), "paths")
     small, pairs, above, crowded = [], [], None, None
     for depth in range(DEPTH):
@@ -144,10 +145,11 @@ def _descend(sketched: DataFrame, first: int, last: int) -> tuple[DataFrame, int
         above = above.where("NOT alike").drop("alike")
         if above.isEmpty():
             break
-        split = level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "root", "bucket")
+        # Saved, so that its size is known: sketches are shuffled only if many sets go on.
+        split = save(level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "root", "bucket"), "split")
         if depth == 1:
             crowded = split.select("node").distinct()
-        level = save(split.join(sketched.drop("root"), "node").select(
+        level = save(split.join(sketched, "node").select(
             "node", "root", F.col("bucket").alias("parent"), F.explode(_paths(F.col("bucket"), 0, 1)).alias("bucket")), "paths")
     # A byte of each place tells sets apart well enough: places agree by chance once in 256 times.
     marks = sketched.select("node", F.transform("sketch", lambda v: (v.bitwiseAND(255) - 128).cast("tinyint")).alias("marks"))
@@ -161,18 +163,18 @@ def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets whose sketches look similar, as stars within each bucket."""
     sketched = sets.where("shingles > 0").select(F.col("content").alias("node"), "sketch")
     # Two runs link most of what is alike; the others only look at buckets that are not linked yet.
-    found, splits, crowded = _descend(sketched.withColumn("root", F.col("node")), 0, FIRST_RUNS)
-    known = save(components(found), "linked")
-    rooted = sketched.join(known, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    nothing = sketched.sparkSession.createDataFrame([], "node long, root long")
+    found, splits, crowded = _descend(sketched, nothing, 0, FIRST_RUNS)
+    linked = save(components(found), "linked")
     # The runs for two splits suffice unless buckets are split more often; then only their sets need others.
     done = runs_needed(2)
-    more, reached, also = _descend(rooted, FIRST_RUNS, done)
-    links, splits = [known.select(F.col("node").alias("a"), F.col("root").alias("b")), more], max(splits, reached)
+    more, reached, also = _descend(sketched, linked, FIRST_RUNS, done)
+    links, splits = [linked.select(F.col("node").alias("a"), F.col("root").alias("b")), more], max(splits, reached)
     crowded = [c for c in (crowded, also) if c is not None]
     if crowded:
-        rooted = save(rooted.join(reduce(DataFrame.union, crowded).distinct(), "node", "left_semi"), "crowded")
+        sketched = save(sketched.join(reduce(DataFrame.union, crowded).distinct(), "node", "left_semi"), "crowded")
     while done < (runs := runs_needed(splits)):
-        more, reached, _ = _descend(rooted, done, runs)
+        more, reached, _ = _descend(sketched, linked, done, runs)
         links.append(more)
         done, splits = runs, max(splits, reached)
     return reduce(DataFrame.union, links)
