@@ -50,3 +50,11 @@ def test_missing_column_is_named(spark, scratch):
     path = _write(scratch, "refunds.csv", "original_transaction_id,refund_amount\n1,2.00\n")
     with pytest.raises(MissingColumnsError, match="refund_date"):
         ingest_csv(spark, path, "refunds")
+
+
+def test_a_quoted_cell_may_hold_a_line_break(spark, scratch):
+    path = _write(scratch, "products.csv",  # made up for the test
+                  'product_id,product_name,category,cogs\r\n1,"Cake\nof the day",Cafe,1.50\r\n2,Tea,Cafe,0.30\r\n')
+    rows = ingest_csv(spark, path, "products", merchant_id="m1").orderBy("product_id").collect()
+    assert [(r.product_name, r.category, r.cogs) for r in rows] == [
+        ("Cake\nof the day", "Cafe", Decimal("1.50")), ("Tea", "Cafe", Decimal("0.30"))]

@@ -3,20 +3,17 @@
 The plan walks a merchant's products from the best gross profit per day
 down, buying up to five days of sales of each while money lasts, and keeps
 walking past products it cannot afford so that cheaper ones further down are
-still bought.  That walk is sequential, so it is computed in integer cents in
-two parts:
-
-1. a running sum over the ranked products: every product whose cumulative
-   full cost fits the budget is bought in full;
-2. the remaining products that could still be afforded with what is left are
-   folded over in rank order with ``aggregate``, carrying the money left.
-
-Both parts work on one merchant's ranked catalog (bounded by the products it
-sells), never on its sales lines.
+still bought.  Ranked products stream through a task in order, and each batch
+is bought in a few rounds of running sums (see :func:`buy_along`), so a
+catalog of any length needs neither an array of its own nor a step per product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,69 +73,74 @@ def merchant_budgets(merchants: DataFrame | None, default=DEFAULT_BUDGET) -> Dat
     return merchants.select(MERCHANT, money(F.col("reorder_budget")).alias("budget"))
 
 
-_ITEM = ("struct<rank:int,qty:bigint,product_id:string,product_name:string,"
-         "cogs:decimal(18,2),gp:decimal(18,2),sold:bigint>")
-
-_FOLD = f"""
-aggregate(
-  items,
-  named_struct('rem', rem0, 'buys', CAST(array() AS array<{_ITEM}>)),
-  (acc, x) -> IF(least(x.target, acc.rem div x.cogs_c) > 0,
-    named_struct(
-      'rem', acc.rem - least(x.target, acc.rem div x.cogs_c) * x.cogs_c,
-      'buys', concat(acc.buys, array(named_struct(
-                 'rank', x.rank, 'qty', least(x.target, acc.rem div x.cogs_c),
-                 'product_id', x.product_id, 'product_name', x.product_name,
-                 'cogs', x.cogs, 'gp', x.gp, 'sold', x.sold)))),
-    acc)
-).buys
-"""
+def buy_along(costs: np.ndarray, targets: np.ndarray, money_left: int) -> tuple[np.ndarray, int]:
+    """Units bought of each product in turn, and the money left, all in cents.
 
-_PLAN_FIELDS = ["rank", "buy", "product_id", "product_name", "cogs", "gp", "qty"]
+    While the money left lies between a power of two and its double, every
+    cheaper product is affordable, so a running sum buys them all.  A round
+    ends when less than that power is left, which buying a single dearer
+    product brings about at once.  There are no more rounds than the budget
+    has binary digits.
+    """
+    units = np.zeros(len(costs), np.int64)
+    at = 0
+    while at < len(costs) and money_left > 0:
+        power = 1 << (money_left.bit_length() - 1)
+        cost, target = costs[at:], np.minimum(targets[at:], money_left // costs[at:] + 1)
+        cheap = cost < power
+        spend = np.where(cheap, target * cost, 0)
+        before = money_left - np.cumsum(spend) + spend
+        ends = np.where(cheap, before - spend < power, cost <= before)
+        last = int(ends.argmax()) if ends.any() else len(cost)
+        units[at:at + last] = np.where(cheap, target, 0)[:last]
+        if last == len(cost):
+            return units, money_left - int(spend.sum())
+        bought = min(int(target[last]), int(before[last]) // int(cost[last]))
+        units[at + last] = bought
+        money_left = int(before[last]) - bought * int(cost[last])
+        at += last + 1
+    return units, money_left
+
+
+def _walk(keys: list[str]):
+    """A task function over rows sorted by walk and rank; a walk may go on in the next batch."""
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, left = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            names = batch.select(keys).to_pandas()
+            costs, targets, budgets = (batch[c].to_numpy() for c in ("cogs_c", "target", "budget_c"))
+            starts = np.flatnonzero((names != names.shift()).any(axis=1))
+            units = np.zeros(batch.num_rows, np.int64)
+            for start, end in zip(starts, np.append(starts[1:], batch.num_rows), strict=True):
+                name = tuple(names.iloc[start])
+                if name != current:
+                    current, left = name, int(budgets[start])
+                units[start:end], left = buy_along(costs[start:end], targets[start:end], left)
+            yield batch.set_column(batch.schema.get_field_index("target"), "target", pa.array(units)).filter(
+                pa.array(units > 0))
+
+    return walk
 
 
 def plan_purchases(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Purchases from ranked products that carry ``budget`` and ``days``.
 
     ``keys`` identify one walk (the merchant, plus the budget for a sweep).
-    Returns the bought products with ``buy`` units.  One aggregation per walk
-    gathers the fully bought prefix and the affordable tail together, so the
-    ranking is computed once.
+    Returns the bought products with ``buy`` units.
     """
-    walk = Window.partitionBy(*keys).orderBy("rank")
-    whole = Window.partitionBy(*keys)
     target = F.when(F.col("qty") > 0,
                     F.greatest(F.lit(1).cast(EXACT),
                                ceil_div(F.col("qty") * COVER_DAYS, F.col("days"))))
-    cand = (ranked.where(F.col("cogs") > 0)
-            .withColumn("cogs_c", cents(F.col("cogs")).cast("bigint"))
-            .withColumn("target", F.coalesce(target, F.lit(1)).cast("bigint"))
-            .withColumn("budget_c", cents(F.col("budget")).cast("bigint"))
-            .withColumn("cum", F.sum(F.col("target") * F.col("cogs_c")).over(
-                walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-            .withColumn("in_full", F.col("cum") <= F.col("budget_c"))
-            .withColumn("rem0", F.col("budget_c") - F.coalesce(
-                F.max(F.when(F.col("in_full"), F.col("cum"))).over(whole), F.lit(0))))
-    def item(qty_col: str):
-        return F.struct(F.col("rank"), F.col(qty_col).alias("qty"), F.col("product_id"),
-                        F.col("product_name"), F.col("cogs"), F.col("gp"),
-                        F.col("qty").alias("sold"))
-
-    in_tail = ~F.col("in_full") & (F.col("cogs_c") <= F.col("rem0"))
-    grouped = cand.groupBy(*keys).agg(
-        F.first("rem0").alias("rem0"),
-        F.array_sort(F.collect_list(F.when(F.col("in_full"), item("target")))).alias("full"),
-        F.array_sort(F.collect_list(F.when(in_tail, F.struct(
-            F.col("rank"), F.col("cogs_c"), F.col("target"), F.col("product_id"),
-            F.col("product_name"), F.col("cogs"), F.col("gp"),
-            F.col("qty").alias("sold"))))).alias("items"))
-    bought = grouped.select(*keys, F.explode(F.concat(
-        F.col("full").cast(f"array<{_ITEM}>"), F.expr(_FOLD))).alias("b"))
-    return bought.select(*keys, F.col("b.rank").alias("rank"), F.col("b.qty").alias("buy"),
-                         F.col("b.product_id").alias("product_id"),
-                         F.col("b.product_name").alias("product_name"),
-                         F.col("b.cogs").alias("cogs"), F.col("b.gp").alias("gp"),
-                         F.col("b.sold").alias("qty"))
+    walks = (ranked.where((F.col("cogs") > 0) & (F.col("cogs") <= F.col("budget")))
+             .select(*keys, "rank", "product_id", "product_name", "cogs", "gp", "qty",
+                     cents(F.col("cogs")).cast("bigint").alias("cogs_c"),
+                     F.coalesce(target, F.lit(1)).cast("bigint").alias("target"),
+                     cents(F.col("budget")).cast("bigint").alias("budget_c"))
+             .repartition(*keys).sortWithinPartitions(*keys, "rank"))
+    bought = walks.mapInArrow(_walk(keys), walks.schema)
+    return bought.drop("cogs_c", "budget_c").withColumnRenamed("target", "buy")
 
 
 def plan_rows(ranked: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,12 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators import (advice, approx, briefs, clearance, margins, pricing, refunds,
-                                reorder, reports, sampling, scenarios, settlement)
+from tillflow import MERCHANT
+from tillflow.operators import (advice, approx, baskets, briefs, cash_flow, clearance, forecast, health,
+                                margins, pricing, refunds, reorder, reports, sampling, scenarios, settlement)
 from tillflow.session import join_path, new_run_dir
 from tillflow.sources.tables import read_pos_tables, read_table
 
 
+def _written(answer: DataFrame, path: str) -> DataFrame:
+    """Write an answer and read it back, so that nothing built on it computes it again."""
+    answer.write.mode("overwrite").parquet(path)
+    return answer.sparkSession.read.parquet(path)
+
+
 def line_margins(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     return margins.line_margins(t.lines, t.products)
@@ -98,9 +105,9 @@ def clearance_estimate(spark: SparkSession, root: str) -> DataFrame:
 def clearance_total(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cash a clearance frees; the estimate of each product is written under ``out``."""
     t = read_pos_tables(spark, root)
-    clearance.clearance_estimate(t.lines, t.products).write.mode("overwrite").parquet(
-        join_path(out or new_run_dir(spark, "clearance"), "clearance_estimate"))
-    return clearance.clearance_total(t.lines, t.products)
+    estimate = _written(clearance.clearance_estimate(t.lines, t.products),
+                        join_path(out or new_run_dir(spark, "clearance"), "clearance_estimate"))
+    return clearance.clearance_total_from(estimate, t.lines.select(MERCHANT).distinct())
 
 
 def payment_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -126,11 +133,9 @@ def cash_drain_report(spark: SparkSession, root: str, out: str | None = None) ->
     """The report; the ranked drains and worst products behind it are written under ``out``."""
     t = read_pos_tables(spark, root)
     out = out or new_run_dir(spark, "cash-drains")
-    reports.cash_drains(t.lines, t.products, t.refunds, t.payouts).write.mode("overwrite").parquet(
-        join_path(out, "cash_drains"))
-    margins.lowest_margin_skus(t.lines, t.products).write.mode("overwrite").parquet(
-        join_path(out, "lowest_margin_skus"))
-    return reports.cash_drain_report(t.lines, t.products, t.refunds, t.payouts)
+    drains = _written(reports.cash_drains(t.lines, t.products, t.refunds, t.payouts), join_path(out, "cash_drains"))
+    lowest = _written(margins.lowest_margin_skus(t.lines, t.products), join_path(out, "lowest_margin_skus"))
+    return reports.cash_drain_report_from(drains, lowest)
 
 
 def daily_settlement(spark: SparkSession, root: str) -> DataFrame:
@@ -198,3 +203,25 @@ def category_margin_mix(spark: SparkSession, root: str) -> DataFrame:
 def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     return refunds.refund_rate_by_product(t.lines, t.refunds)
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Products that sell on the same receipt, for bundles."""
+    return baskets.bought_together(read_table(spark, root, "till_lines"))
+
+
+def daily_sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts for the last seven days of each merchant, beside what was really sold."""
+    return forecast.daily_sales_forecast(read_table(spark, root, "till_lines"))
+
+
+def daily_cash_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Money in and out per day, with a running balance."""
+    t = read_pos_tables(spark, root)
+    return cash_flow.daily_cash_flow(t.lines, t.payouts, t.refunds)
+
+
+def table_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Faults in the tables that distort other answers."""
+    t = read_pos_tables(spark, root)
+    return health.table_health_report(t.lines, t.products, t.refunds)

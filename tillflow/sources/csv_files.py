@@ -42,9 +42,12 @@ def ingest_csv(spark: SparkSession, path: str, kind: str, merchant_id: str | Non
     """
     if kind not in KINDS:
         raise ValueError(f"unknown kind {kind!r}; use one of {', '.join(KINDS)}")
-    raw = (spark.read.option("header", "true").option("enforceSchema", "false")
-           .option("inferSchema", "false").option("quote", '"').option("escape", '"')
-           .option("encoding", "UTF-8").option("nullValue", "\u0000").csv(path))
+    reader = (spark.read.option("header", "true").option("multiLine", "true")
+              .option("inferSchema", "false").option("quote", '"').option("escape", '"')
+              .option("encoding", "UTF-8").option("nullValue", "\u0000"))
+    # Files of one folder must agree in their headers; a blank name has none to compare.
+    blank = any(_GENERATED.match(c) for c in reader.csv(path).columns)
+    raw = reader.option("enforceSchema", str(blank).lower()).csv(path)
     raw = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
     available = usable_columns(raw.columns)
     missing = [c for c in REQUIRED_COLUMNS[kind] if c not in available]
