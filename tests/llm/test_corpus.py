@@ -32,7 +32,8 @@ from tillflow.llm import (
 )
 
 # The extra columns bear names that the operators use inside.
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, digest int, size string, kept int, _digest int"
+SCHEMA = ("doc_id long, text string, lang string, source string, n_chars long, digest int, size string, kept int, _digest int, "
+          "_plan_source int")
 
 
 def words(seed: int, n: int) -> list[str]:
@@ -51,7 +52,7 @@ def odd_texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark):
-    rows = [(i, t, None if i % 5 == 0 else "en", None if i % 7 == 0 else f"s{i % 3}", None, 1, "a", 0, 2)
+    rows = [(i, t, None if i % 5 == 0 else "en", None if i % 7 == 0 else f"s{i % 3}", None, 1, "a", 0, 2, 3)
             for i, t in enumerate(odd_texts())]
     return spark.createDataFrame(rows + rows[4:6], SCHEMA)  # two rows repeat
 
@@ -78,6 +79,16 @@ def test_exact_copies(docs, nothing, scratch):
     assert left.columns == docs.columns and left.count() == len(set(texts.values()))
 
 
+def test_an_index_keeps_its_buckets_in_later_sessions(spark, scratch):
+    index = f"{scratch}/index"
+    table = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    assert exact_dedup.find_copies(table, index, 4).where("kept").count() == 200
+    name = "digest_index_" + hashlib.sha256(index.encode()).hexdigest()[:16]
+    spark.sql(f"DROP TABLE {name}")  # another session has no such entry; the index itself stays
+    later = exact_dedup.find_copies(table.withColumn("doc_id", F.col("doc_id") + 1000), index, 8)
+    assert later.where("kept").count() == 0
+
+
 def test_near_copies_match_brute_force(docs, nothing):
     def grams(text):
         w = re.findall(r"[^ \t-\r]+", text or "")

@@ -20,13 +20,14 @@ def components(edges: DataFrame) -> DataFrame:
         return pairs.where("a <> b").select(F.greatest("a", "b").alias("a"),
                                             F.least("a", "b").alias("b")).distinct()
 
-    now, before = save(upward(edges), "edges"), None
-    while True:
-        state = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
-                now.select("b", "b").distinct())
-        before = state
+    def is_stars(pairs: DataFrame) -> bool:
+        """Whether every node has one edge to a smaller one, and that one has none."""
+        ends = pairs.select(F.col("a").alias("node"), F.lit(1).alias("up")).union(pairs.select("b", F.lit(0)))
+        return ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("low")).where(
+            "up > 1 OR (up = 1 AND low = 0)").isEmpty()
+
+    now = save(upward(edges), "edges")
+    while not is_stars(now):
         both = now.union(now.select("b", "a"))
         least = save(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "least")
         large = save(upward(both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
@@ -34,3 +35,4 @@ def components(edges: DataFrame) -> DataFrame:
         least = save(large.groupBy("a").agg(F.min("b").alias("m")), "least")
         now = save(upward(large.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                           .union(least)), "edges")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b").distinct())

@@ -18,11 +18,19 @@ from tillflow.llm.common import keep_documents, save, text_digest
 from tillflow.session import new_run_dir
 
 
+def stored_buckets(spark: SparkSession, path: str, buckets: int) -> int:
+    """The number of buckets of the index at ``path``; a new index gets ``buckets`` and keeps them."""
+    beside = f"{path.rstrip('/')}-buckets"
+    rows = spark.createDataFrame([(buckets,)], "buckets int")
+    rows.write.mode("ignore").parquet(beside)
+    return spark.read.schema("buckets int").parquet(beside).first().buckets
+
+
 def open_index(spark: SparkSession, path: str, buckets: int) -> str:
     """Register the digest index stored at ``path`` (new or old); returns its table name.
 
-    ``buckets`` must stay the same for the life of an index; pick it so that
-    one bucket's digests (40 bytes each) fit a task.
+    ``buckets`` must be those the index was made with; pick it so that one
+    bucket's digests (40 bytes each) fit a task.
     """
     table = "digest_index_" + hashlib.sha256(path.encode()).hexdigest()[:16]
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (digest BINARY, keep_id BIGINT) "
@@ -38,13 +46,16 @@ def find_copies(docs: DataFrame, index_path: str | None = None,
     Texts are equal when identical byte for byte; a null text counts as empty.
     Of equal texts in one batch the largest doc_id stays (a null id counts as
     the smallest); a text that an earlier batch indexed keeps that batch's
-    document, so running a batch again changes nothing.  ``group_size`` counts
+    document, so running a batch again changes nothing.  ``buckets`` (by default
+    the session's shuffle partitions) only shapes a new index.  ``group_size`` counts
     the batch's rows with that text.  Rows repeating both doc_id and text are
     one document.  An empty table gives an empty result.  Without an
     ``index_path`` the batch is compared only with itself.
     """
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if index_path:
+        buckets = stored_buckets(spark, index_path, buckets)
     table = open_index(spark, index_path or new_run_dir(spark, "digest-index"), buckets)
     hashed = save(docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"))
                   .groupBy("doc_id", "digest").agg(F.count(F.lit(1)).alias("rows")), "digests")

@@ -134,17 +134,16 @@ def _descend(sketched: DataFrame, linked: DataFrame, first: int, last: int) -> t
         distinct = sizes.where(F.col("held") <= SMALL_BUCKET).groupBy("held", "members").agg(
             F.min("bucket").alias("bucket"))
         small.append(save(level.join(distinct.select("bucket"), "bucket").select("bucket", "node"), "small-buckets"))
-        above = save(sizes.where(F.col("held") > SMALL_BUCKET).select(
-            F.col("bucket").alias("parent"), F.col("held").alias("parent_held"), alike.alias("alike")), "large-buckets")
-        if above.isEmpty():
-            break
-        if depth:
+        above = sizes.where(F.col("held") > SMALL_BUCKET).select(
+            F.col("bucket").alias("parent"), F.col("held").alias("parent_held"), alike.alias("alike"))
+        kinds = {r.alike for r in above.select("alike").distinct().collect()}
+        if depth and True in kinds:
             dense = level.join(above.where("alike").select(F.col("parent").alias("bucket")), "bucket")
             first_node = dense.groupBy("bucket").agg(F.min("node").alias("b"))
             pairs.append(save(dense.join(first_node, "bucket").select(F.col("node").alias("a"), "b"), "alike"))
-        above = above.where("NOT alike").drop("alike")
-        if above.isEmpty():
+        if False not in kinds:
             break
+        above = above.where("NOT alike").drop("alike")
         # Saved, so that its size is known: sketches are shuffled only if many sets go on.
         split = save(level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "root", "bucket"), "split")
         if depth == 1:

@@ -114,16 +114,19 @@ def mix_sources(docs: DataFrame, quality: Column | None = None, max_epochs: int
 
 def mixed_documents(docs: DataFrame, quality: Column | None = None, max_epochs: int = 3,
                     seed: int = 17) -> DataFrame:
-    """The mixed corpus itself: each document as many times as the mix takes it."""
+    """The mixed corpus itself: each document as many times as the mix takes it.
+
+    See :func:`mix_sources` for odd rows; documents without words are left out.
+    """
     quality = text_quality() if quality is None else quality
     drawn = save(docs.select(
         "doc_id", "source", F.regexp_count(text_or_empty(), F.lit(WORD)).cast("bigint").alias("size"),
         _draws(quality, seed).alias("key")), "mix-draws")
     plan = plan_mix(drawn, max_epochs).select("source", "epochs", "cut")
-    key, times = free_name(docs, "_key"), free_name(docs, "_times")
-    renamed = plan.select(F.col("source").alias("_plan_source"), F.struct("epochs", "cut").alias(times))
+    key, times, planned = (free_name(docs, n) for n in ("_key", "_times", "_plan_source"))
+    renamed = plan.select(F.col("source").alias(planned), F.struct("epochs", "cut").alias(times))
     taken = docs.withColumn(key, _draws(quality, seed)).join(
-        renamed, F.col("source").eqNullSafe(F.col("_plan_source")))
+        renamed, F.col("source").eqNullSafe(F.col(planned)))
     count = F.col(times)["epochs"] + F.when(F.col(key) <= F.col(times)["cut"], 1).otherwise(0)
     return (taken.where((count > 0) & text_or_empty().rlike(WORD))
             .withColumn(times, F.explode(F.sequence(F.lit(1), count)))
