@@ -122,7 +122,7 @@ def _descend(sketched: DataFrame, linked: DataFrame, first: int, last: int) -> t
     for depth in range(DEPTH):
         sizes = level.groupBy("bucket", "parent").agg(
             F.count(F.lit(1)).alias("held"), F.bit_xor(F.xxhash64("node")).alias("members"),
-            F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").drop("low", "high")
+            F.min("node").alias("first_node"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").drop("low", "high")
         if above is not None:
             sizes = sizes.join(above, "parent")
         else:
@@ -135,15 +135,14 @@ def _descend(sketched: DataFrame, linked: DataFrame, first: int, last: int) -> t
             F.min("bucket").alias("bucket"))
         small.append(save(level.join(distinct.select("bucket"), "bucket").select("bucket", "node"), "small-buckets"))
         above = sizes.where(F.col("held") > SMALL_BUCKET).select(
-            F.col("bucket").alias("parent"), F.col("held").alias("parent_held"), alike.alias("alike"))
+            F.col("bucket").alias("parent"), F.col("held").alias("parent_held"), "first_node", alike.alias("alike"))
         kinds = {r.alike for r in above.select("alike").distinct().collect()}
         if depth and True in kinds:
-            dense = level.join(above.where("alike").select(F.col("parent").alias("bucket")), "bucket")
-            first_node = dense.groupBy("bucket").agg(F.min("node").alias("b"))
-            pairs.append(save(dense.join(first_node, "bucket").select(F.col("node").alias("a"), "b"), "alike"))
+            dense = above.where("alike").select(F.col("parent").alias("bucket"), F.col("first_node").alias("b"))
+            pairs.append(save(level.join(dense, "bucket").select(F.col("node").alias("a"), "b"), "alike"))
         if False not in kinds:
             break
-        above = above.where("NOT alike").drop("alike")
+        above = above.where("NOT alike").drop("alike", "first_node")
         # Saved, so that its size is known: sketches are shuffled only if many sets go on.
         split = save(level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "root", "bucket"), "split")
         if depth == 1:
