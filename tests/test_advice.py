@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tillflow.operators.advice import advice_sections
-from tillflow.sources.tables import read_table
+from tillflow.sources.tables import read_table, table_path
+from tillflow.streaming.jobs import advice_sections_stream
 
 
 def _header(text):
@@ -56,3 +57,12 @@ def test_edge_paragraphs(spark):
     want = [s for r in rows for s in _sections(*r)]
     got = [tuple(r) for r in advice_sections(df).collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_a_stream_goes_on_from_its_state_folder(spark, odd, scratch):
+    replies = read_table(spark, odd, "advice_texts")
+    replies.where("text_id % 2 = 0").write.parquet(table_path(scratch, "advice_texts"))
+    first = advice_sections_stream(spark, scratch, f"{scratch}/state").count()
+    replies.where("text_id % 2 = 1").write.mode("append").parquet(table_path(scratch, "advice_texts"))
+    both = advice_sections_stream(spark, scratch, f"{scratch}/state").count()
+    assert 0 < first < both == advice_sections(replies).count()

@@ -128,12 +128,13 @@ def plan_purchases(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Purchases from ranked products that carry ``budget`` and ``days``.
 
     ``keys`` identify one walk (the merchant, plus the budget for a sweep).
-    Returns the bought products with ``buy`` units.
+    Returns the bought products with ``buy`` units.  Without any dated sale the
+    pace of sales is unknown and nothing is bought.
     """
     target = F.when(F.col("qty") > 0,
                     F.greatest(F.lit(1).cast(EXACT),
                                ceil_div(F.col("qty") * COVER_DAYS, F.col("days"))))
-    walks = (ranked.where((F.col("cogs") > 0) & (F.col("cogs") <= F.col("budget")))
+    walks = (ranked.where((F.col("cogs") > 0) & (F.col("cogs") <= F.col("budget")) & F.col("days").isNotNull())
              .select(*keys, "rank", "product_id", "product_name", "cogs", "gp", "qty",
                      cents(F.col("cogs")).cast("bigint").alias("cogs_c"),
                      F.coalesce(target, F.lit(1)).cast("bigint").alias("target"),
