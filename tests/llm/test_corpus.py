@@ -206,6 +206,30 @@ def test_lattice_sums_over_all_spellings():
         assert np.isclose(subword_lm._lattice([word], pieces)[0], np.log(brute(" " + word)))
 
 
+def test_long_words_are_handled_in_windows(monkeypatch):
+    text = "abcd é "
+    pieces = ["a", "b", "ab", "bc", "abc", "cda", "d", " a"]
+    keys = np.array([subword_lm._hash(np.array([[ord(c) for c in p]]))[0] for p in pieces], np.uint64)
+    weights = np.log(np.append(np.arange(1, 9) / 40, [0.01, 0.0001]))
+    model = subword_lm.Pieces(np.sort(keys), weights, 3)
+    words = [text.strip().replace(" ", "") * n for n in (1, 7, 40)] + ["", "x"]
+    whole, windowed = np.zeros(len(weights)), np.zeros(len(weights))
+    want = subword_lm._lattice(words, model, whole)
+    monkeypatch.setattr(subword_lm, "CELLS", 5)
+    assert np.allclose(subword_lm._lattice(words, model, windowed), want)
+    assert np.allclose(windowed, whole) and whole.sum() > 0
+
+
+def test_blocks_end_by_entries_too(spark, docs, monkeypatch):
+    def scores():
+        return {r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6), round(r.score, 6))
+                for r in subword_lm.score_documents(docs, F.col("doc_id") % 2 == 0).collect()}
+
+    want = scores()
+    monkeypatch.setattr(subword_lm, "BLOCK_ENTRIES", 1)
+    assert scores() == want
+
+
 def test_text_probability_word_by_word():
     share, end = np.array([0.2, 0.05, 1e-9]), 0.1
     want, seen = np.log(end), []

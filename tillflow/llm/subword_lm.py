@@ -32,7 +32,8 @@ from tillflow.llm.common import save
 VOCABULARY_FILE = "piece_bpe_32k.model"
 BLOCK_WORDS = 400_000   # distinct words after which a task starts a new block
 CORPUS_WEIGHT = 1000    # words of a text that would count as much as the whole corpus
-CELLS = 1 << 21         # characters handled at once in a lattice
+BLOCK_ENTRIES = 1 << 24  # or so many (document, word) entries, 8 bytes each
+CELLS = 1 << 18         # characters handled at once in a lattice
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,59 +77,83 @@ def read_pieces(path: str | None = None) -> Pieces:
                   max(map(len, scores)))
 
 
+def _endings(codes: np.ndarray, first: int, last: int, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces that end after each character from ``first`` to ``last - 1``, one word per column of ``codes``.
+
+    Two arrays over end, length - 1 and word: places in ``pieces.logp`` and
+    log-probabilities, minus infinity where no piece fits.
+    """
+    start = max(0, first + 1 - pieces.longest)
+    column = codes[start:last].astype(np.uint64) + np.uint64(1)
+    at = np.full((last - first, pieces.longest, codes.shape[1]), len(pieces.keys), np.int32)
+    logp = np.full(at.shape, -np.inf)
+    h = np.zeros_like(column)
+    for n in range(min(pieces.longest, len(column))):
+        h = (h[:len(column) - n] + column[n:]) * MULTIPLIER
+        h ^= h >> np.uint64(29)
+        skip = max(0, first - start - n)
+        wanted = h[skip:]
+        place = np.minimum(np.searchsorted(pieces.keys, wanted), len(pieces.keys) - 1)
+        known = pieces.keys[place] == wanted
+        ends = slice(start + skip + n - first, None)
+        at[ends, n] = np.where(known, place, len(pieces.keys))
+        logp[ends, n] = np.where(known, pieces.logp[place], -np.inf)
+    raw = at[:, 0] == len(pieces.keys)
+    logp[:, 0][raw] = (_utf8_bytes(codes[first:last]) * pieces.logp[-2])[raw]
+    return at, logp
+
+
+def _utf8_bytes(codes: np.ndarray) -> np.ndarray:
+    return 1 + (codes >= 128) + (codes >= 2048) + (codes >= 65536)
+
+
 def _lattice(words: list[str], pieces: Pieces, expected: np.ndarray | None = None) -> np.ndarray:
     """Natural-log probability of each word (a leading space marks its start).
 
     The expected uses of every piece are added to ``expected``, if given.
+    Words of similar length are handled together.  A very long one is handled
+    in windows, whose pieces are looked up again on the way back, so it takes
+    some 50 bytes of memory for each character.
     """
-    sizes = np.array([len(w) + 1 for w in words])
+    sizes = np.array([len(w) + 1 for w in words], int)
     total = np.zeros(len(words))
     order = np.argsort(sizes, kind="stable")
-    start = 0
+    longest, start = pieces.longest, 0
     while start < len(order):
-        stop = start + max(1, min(len(order) - start, CELLS // int(sizes[order[start]]) // 8))
-        while stop - start > 1 and sizes[order[stop - 1]] > 2 * sizes[order[start]]:
-            stop = start + (stop - start) // 2
+        least = int(sizes[order[start]])
+        stop = min(start + max(1, CELLS // (2 * least)), int(np.searchsorted(sizes[order], 2 * least, "right")))
         rows = order[start:stop]
         start = stop
-        width = int(sizes[rows].max())
-        text = "".join((" " + words[r]).ljust(width, "\0") for r in rows)
-        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(rows), width)
-        forward = np.full((len(rows), width + 1), -np.inf)
-        forward[:, 0] = 0
-        steps = []
-        raw = np.where(codes < 128, 1, np.where(codes < 2048, 2, np.where(codes < 65536, 3, 4)))
-        hashes: dict[int, np.ndarray] = {}
-        for end in range(1, width + 1):
-            column = codes[:, end - 1].astype(np.uint64) + np.uint64(1)
-            hashes[end - 1] = np.zeros(len(rows), np.uint64)
-            hashes.pop(end - 1 - pieces.longest, None)
-            for begin in hashes:
-                h = (hashes[begin] + column) * MULTIPLIER
-                hashes[begin] = h = h ^ (h >> np.uint64(29))
-                at = np.minimum(np.searchsorted(pieces.keys, h), len(pieces.keys) - 1)
-                known = pieces.keys[at] == h
-                logp = np.where(known, pieces.logp[at], -np.inf)
-                if begin == end - 1:
-                    at = np.where(known, at, len(pieces.keys))
-                    logp = np.where(known, logp, raw[:, begin] * pieces.logp[-2])
-                elif not known.any():
-                    continue
-                forward[:, end] = np.logaddexp(forward[:, end], forward[:, begin] + logp)
-                if expected is not None:
-                    steps.append((begin, end, at.astype(np.int32), logp))
         last = sizes[rows]
-        here = forward[np.arange(len(rows)), last]
-        total[rows] = here
-        if expected is not None:
-            backward = np.full((len(rows), width + 1), -np.inf)
-            backward[np.arange(len(rows)), last] = 0
-            for begin, end, at, logp in reversed(steps):
-                onward = logp + backward[:, end]
-                share = np.exp(forward[:, begin] + onward - here)
-                uses = np.where(at == len(pieces.keys), raw[:, begin], 1)
-                expected += np.bincount(at, share * uses, len(expected))
-                backward[:, begin] = np.logaddexp(backward[:, begin], onward)
+        width, each = int(last.max()), np.arange(len(rows))
+        text = "".join((" " + words[r]).ljust(width, "\0") for r in rows)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(len(rows), width).T
+        # Row ``longest + i`` is the place before character i; the rows above let every piece begin somewhere.
+        forward = np.full((longest + width + 1, len(rows)), -np.inf)
+        forward[longest] = 0
+        windows = [(i, min(width, i + CELLS)) for i in range(0, width, CELLS)]
+        for window in windows:
+            at, logp = _endings(codes, *window, pieces)
+            for end, here in enumerate(logp, window[0] + 1):
+                paths = forward[end:end + longest][::-1] + here
+                top = paths.max(axis=0)
+                forward[longest + end] = top + np.log(np.exp(paths - top).sum(axis=0))
+        total[rows] = whole = forward[longest + last, each]
+        if expected is None:
+            continue
+        backward = np.full(forward.shape, -np.inf)
+        backward[longest + last, each] = 0
+        for window in reversed(windows):
+            if window != windows[-1]:
+                at, logp = _endings(codes, *window, pieces)
+            for end in range(window[1], window[0], -1):
+                begins, here = slice(end, end + longest), logp[end - window[0] - 1]
+                here += backward[longest + end]
+                backward[begins] = np.logaddexp(backward[begins], here[::-1])
+                here += forward[begins][::-1] - whole
+            uses = np.exp(logp, out=logp)
+            uses[:, 0] *= np.where(at[:, 0] == len(pieces.keys), _utf8_bytes(codes[slice(*window)]), 1)
+            expected += np.bincount(at.ravel(), uses.ravel(), len(expected))
     return total
 
 
@@ -144,7 +169,7 @@ def _count_blocks(docs: DataFrame, train: Column) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
         local: dict[bytes, int] = {}
-        seen = np.zeros(BLOCK_WORDS, np.int64)
+        seen, entries = np.zeros(BLOCK_WORDS, np.int64), 0
 
         def listing() -> pa.RecordBatch:
             n = len(local)
@@ -166,15 +191,16 @@ def _count_blocks(docs: DataFrame, train: Column) -> DataFrame:
                         seen = np.append(seen, np.zeros(len(local), np.int64))
                     if train:
                         seen[ids] += times
+                    entries += len(ids) + 1
                     rows.append((block, doc_id, train, ids.astype(np.int32).tobytes(),
                                  times.astype(np.int32).tobytes(), None, None))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (
                         pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary(),
                         pa.int64()), strict=True)], names)
-                if len(local) >= BLOCK_WORDS:
+                if len(local) >= BLOCK_WORDS or entries >= BLOCK_ENTRIES:
                     yield listing()
-                    block, local, seen = block + 1, {}, np.zeros(BLOCK_WORDS, np.int64)
+                    block, local, seen, entries = block + 1, {}, np.zeros(BLOCK_WORDS, np.int64), 0
         if local:
             yield listing()
 
