@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbering import number_within
 from tillflow.operators import approx, reorder, sampling
+from tillflow.operators.pricing import scale_cents
 from tillflow.sources.tables import read_pos_tables, read_table
 
 
@@ -135,3 +137,18 @@ def test_approx_median_rank_bound(spark, odd):
         assert r.n == len(v) and r.price in v
         assert sum(x <= r.price for x in v) >= 0.49 * len(v)
         assert sum(x >= r.price for x in v) >= 0.49 * len(v)
+
+
+def test_numbering_joins_no_full_rows(spark, odd):
+    lines = read_table(spark, odd, "till_lines")
+    numbered = number_within(lines, "merchant_id", ["date", "transaction_id"], [F.col("line_no")])
+    above, union, _ = numbered._jdf.queryExecution().executedPlan().toString().partition("Union")
+    assert union and "Join" not in above
+
+
+def test_scaled_cents_are_exact_and_round_half_to_even(spark):
+    factors = [Fraction(1, 2), Fraction(924375, 10**6), Fraction(22, 122), Fraction(0), Fraction(1)]
+    amounts = [-5, -3, -1, 0, 1, 3, 5, 800, 10**17 + 1, None]
+    df = spark.createDataFrame([(a,) for a in amounts], "a long")
+    for row in df.select("a", *[scale_cents(F.col("a"), f).alias(f"f{i}") for i, f in enumerate(factors)]).collect():
+        assert list(row[1:]) == [None if row.a is None else round(row.a * f) for f in factors]

@@ -56,9 +56,16 @@ def number_within(df: DataFrame, group: str, steps: list[str], order: list[Colum
     Ascending, nulls first.  ``steps`` should cut the largest group into
     pieces that one task can sort.  Rows that tie on every ordering column
     may swap numbers between runs.
+
+    Each step's offset travels as one more row that sorts before the step's
+    own rows, so the full rows are shuffled and sorted once, without a join.
     """
     keys = [group, *steps]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    placed = join_null_safe(df, step_offsets(counts, keys, "_rows", "_before"), keys)
-    inside = Window.partitionBy(*keys).orderBy(*(order or [F.lit(0)]))
-    return placed.withColumn(name, F.col("_before") + F.row_number().over(inside)).drop("_before")
+    offsets = step_offsets(counts, keys, "_rows", "_before")
+    both = (df.withColumn("_before", F.lit(None).cast("bigint"))
+            .unionByName(offsets, allowMissingColumns=True))
+    inside = Window.partitionBy(*keys).orderBy(F.col("_before").asc_nulls_last(), *order)
+    before = F.first("_before").over(inside.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (both.withColumn(name, before + F.row_number().over(inside) - 1)
+            .where(F.col("_before").isNull()).select(*[c for c in df.columns if c != name], name))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow import MERCHANT
-from tillflow.functions.money import cents, div_half_even, from_cents, round_money
+from tillflow.functions.money import EXACT, cents, div_half_even, from_cents, round_money
 from tillflow.functions.numbering import number_within
 
 
@@ -24,7 +24,13 @@ def _frac(x) -> Fraction:
 
 
 def scale_cents(amount_c: Column, factor: Fraction) -> Column:
-    """Cents times an exact factor, rounded half to even to whole cents."""
+    """Cents times an exact factor, rounded half to even to whole cents.
+
+    A factor of up to six decimals takes one exact product and one rounding.
+    """
+    if 10**6 % factor.denominator == 0:
+        exact = Decimal(factor.numerator) / factor.denominator
+        return F.bround(amount_c.cast(EXACT) * F.lit(exact), 0).cast(EXACT)
     return div_half_even(amount_c * factor.numerator, F.lit(factor.denominator))
 
 
@@ -104,7 +110,8 @@ def price_lines_sumup(lines: DataFrame) -> DataFrame:
     """
     order = [*LINE_ORDER[2:], "category"]
     numbered = number_within(lines, MERCHANT, LINE_ORDER[:2], [F.col(c) for c in order])
-    gross_c = F.col("quantity") * cents(F.col("unit_price"))
+    numbered = numbered.withColumn("_gross_c", F.col("quantity") * cents(F.col("unit_price")))
+    gross_c = F.col("_gross_c")
     low, high = Fraction(1, 10), Fraction(22, 100)
     reduced, off = F.coalesce(F.col("category").isin(*CATEGORY_VAT), F.lit(False)), Fraction(5, 100)
     discounted = F.pmod("n", F.lit(15)) == 0
