@@ -82,3 +82,12 @@ def test_every_fifteenth_line_is_discounted_before_category_vat(spark):
     rows = {r.line_no: r for r in pricing.price_lines_sumup(lines).collect()}
     assert (rows[14].discount, rows[14].tax, rows[14].line_total) == (0, Decimal("2.20"), Decimal("12.20"))
     assert (rows[15].discount, rows[15].net_sales, rows[15].tax) == (Decimal("0.50"), Decimal("9.50"), Decimal("0.95"))
+
+
+def test_many_small_merchants_are_saved_by_several_tasks(spark, scratch):
+    schema = TABLE_SCHEMAS["product_master"]
+    rows = [tuple({"merchant_id": f"m{i}", "product_id": "p"}.get(f.name) for f in schema.fields) for i in range(40)]
+    saved.save_tables({"product_master": spark.createDataFrame(rows, schema)}, scratch)
+    back = saved.load_table(spark, scratch, "product_master")
+    assert sorted(r.merchant_id for r in back.collect()) == sorted(r[0] for r in rows)
+    assert len({path.rsplit("/", 1)[1].split("-")[1] for path in back.inputFiles()}) > 1

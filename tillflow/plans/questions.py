@@ -13,15 +13,10 @@ from tillflow import MERCHANT
 from tillflow.operators import (advice, approx, baskets, briefs, cash_flow, clearance, forecast, health,
                                 margins, pricing, refunds, reorder, reports, sampling, scenarios, settlement)
 from tillflow.session import join_path, new_run_dir
+from tillflow.sources.sinks import written
 from tillflow.sources.tables import read_pos_tables, read_table
 
 
-def _written(answer: DataFrame, path: str) -> DataFrame:
-    """Write an answer and read it back, so that nothing built on it computes it again."""
-    answer.write.mode("overwrite").parquet(path)
-    return answer.sparkSession.read.parquet(path)
-
-
 def line_margins(spark: SparkSession, root: str) -> DataFrame:
     t = read_pos_tables(spark, root)
     return margins.line_margins(t.lines, t.products)
@@ -105,7 +100,7 @@ def clearance_estimate(spark: SparkSession, root: str) -> DataFrame:
 def clearance_total(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Cash a clearance frees; the estimate of each product is written under ``out``."""
     t = read_pos_tables(spark, root)
-    estimate = _written(clearance.clearance_estimate(t.lines, t.products),
+    estimate = written(clearance.clearance_estimate(t.lines, t.products),
                         join_path(out or new_run_dir(spark, "clearance"), "clearance_estimate"))
     return clearance.clearance_total_from(estimate, t.lines.select(MERCHANT).distinct())
 
@@ -133,8 +128,8 @@ def cash_drain_report(spark: SparkSession, root: str, out: str | None = None) ->
     """The report; the ranked drains and worst products behind it are written under ``out``."""
     t = read_pos_tables(spark, root)
     out = out or new_run_dir(spark, "cash-drains")
-    drains = _written(reports.cash_drains(t.lines, t.products, t.refunds, t.payouts), join_path(out, "cash_drains"))
-    lowest = _written(margins.lowest_margin_skus(t.lines, t.products), join_path(out, "lowest_margin_skus"))
+    drains = written(reports.cash_drains(t.lines, t.products, t.refunds, t.payouts), join_path(out, "cash_drains"))
+    lowest = written(margins.lowest_margin_skus(t.lines, t.products), join_path(out, "lowest_margin_skus"))
     return reports.cash_drain_report_from(drains, lowest)
 
 
