@@ -131,6 +131,25 @@ def test_near_copies_in_crowded_buckets_are_found(spark):
     assert [i for i in range(3000) if i not in root or root[i] != root.get(i + 3000)] == []
 
 
+def test_large_groups_of_near_copies_fill_few_buckets(spark, monkeypatch):
+    # Sets that agree with one centre in 30% to all of the places: a group, and others around it.
+    rng = np.random.default_rng(7)
+    centre, own = rng.integers(0, 1 << 30, near_copies.SKETCH), rng.integers(0, 1 << 30, (2500, near_copies.SKETCH))
+    own = np.where(rng.random(own.shape) < rng.uniform(0.3, 1, (len(own), 1)), centre, own)
+    sets = spark.createDataFrame([(i, 9, s.tolist()) for i, s in enumerate(own)],
+                                 "content long, shingles long, sketch array<int>")
+    written, save = [], near_copies.save
+
+    def counted(df, label):
+        saved = save(df, label)
+        written.append(saved.count() if label == "paths" else 0)
+        return saved
+
+    monkeypatch.setattr(near_copies, "save", counted)
+    near_copies._candidates(sets)
+    assert sum(written) < 50 * len(own)
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 20")
     roots = {r.node: r.root for r in components.components(edges).collect()}

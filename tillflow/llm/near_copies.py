@@ -21,7 +21,7 @@ from math import comb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbering import join_null_safe
@@ -35,6 +35,7 @@ SKETCH = 128
 RECALL = 0.9999        # chance that a pair at the threshold is found
 FIRST_RUNS = 2
 SMALL_BUCKET = 200
+SPLIT_BUCKET = 2000    # after two splits; a third one would cost all sets of the bucket further runs
 DEPTH = 6
 SKETCH_SLACK = 0.15    # a pair at the threshold looks less similar once in some 20,000 times
 BLOCK_SHINGLES = 2_000_000
@@ -85,6 +86,7 @@ def runs_needed(splits: int) -> int:
 
     Given the number of places in which its sketches agree, the buckets that
     hold both sets form a branching process, which may die out in each run.
+    A bucket chooses among the places that its parents have not used.
     """
     agreeing = np.arange(SKETCH + 1)
     chance = np.array([comb(SKETCH, k) * SIMILARITY ** k * (1 - SIMILARITY) ** (SKETCH - k) for k in range(SKETCH + 1)])
@@ -92,32 +94,38 @@ def runs_needed(splits: int) -> int:
     if chance.sum() <= RECALL:
         raise ValueError("SKETCH_SLACK is too small for RECALL")
     lost = np.zeros(SKETCH + 1)
-    for _ in range(splits):
-        lost = (1 - (1 - lost) / (SIMILARITY * SKETCH)) ** agreeing
+    for used in reversed(range(splits)):
+        lost = (1 - (1 - lost) / (SIMILARITY * SKETCH)) ** np.maximum(agreeing - used, 0)
     runs = 1
     while chance @ (1 - lost ** runs) < RECALL:
         runs += 1
     return runs
 
 
-def _paths(seed: Column, first: int, last: int) -> Column:
-    """A bucket's child buckets in runs ``first`` to ``last - 1``: hashes of the chosen sketch places and their values."""
+def _children(rows: DataFrame, first: int, last: int) -> DataFrame:
+    """Every row's child buckets in runs ``first`` to ``last - 1``: hashes of the chosen sketch places and their values.
+
+    A place in ``used`` is not chosen again: all sets of the bucket agree in it, so it would tell none apart.
+    """
     chance = int((1 << 20) / (SIMILARITY * SKETCH))
     places = F.sequence(F.lit(SKETCH * first), F.lit(SKETCH * last - 1))
-    chosen = F.filter(places, lambda i: F.pmod(F.xxhash64(seed, i), F.lit(1 << 20)) < chance)
-    return F.transform(chosen, lambda i: F.xxhash64(seed, i, F.get("sketch", i % SKETCH)))
+    chosen = F.filter(places, lambda i: (F.pmod(F.xxhash64("parent", i), F.lit(1 << 20)) < chance)
+                      & ~F.array_contains("used", (i % SKETCH).cast("tinyint")))
+    child = F.explode(F.transform(chosen, lambda i: F.struct(
+        (i % SKETCH).cast("tinyint").alias("place"), F.xxhash64("parent", i, F.get("sketch", i % SKETCH)).alias("bucket"))))
+    return rows.select("node", "root", "parent", "used", child.alias("child")).select(
+        "node", "root", "parent", F.concat("used", F.array("child.place")).alias("used"), "child.bucket")
 
 
-def _descend(sketched: DataFrame, linked: DataFrame, first: int, last: int) -> tuple[DataFrame, int, DataFrame | None]:
-    """Runs ``first`` to ``last - 1`` of the descent, over the columns node and sketch.
+def _descend(sketched: DataFrame, rooted: DataFrame, first: int, last: int) -> tuple[DataFrame, int, DataFrame | None]:
+    """Runs ``first`` to ``last - 1`` of the descent, over the columns node, root and sketch of ``rooted``.
 
-    Buckets whose sets all have one root in ``linked`` (node, root) go no
-    further.  Returns new links (a, b), the number of splits, and the sets
-    whose buckets were split more than twice.
+    ``sketched`` has the sketches of all these nodes.  Buckets whose sets all
+    have one root go no further.  Returns new links (a, b), the number of
+    splits, and the sets whose buckets were split more than twice.
     """
-    rooted = sketched.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    level = save(rooted.select("node", "root", F.lit(0).cast("bigint").alias("parent"),
-                                 F.explode(_paths(F.lit(0).cast("bigint"), first, last)).alias("bucket")), "paths")
+    level = save(_children(rooted.withColumns({
+        "parent": F.lit(0).cast("bigint"), "used": F.array().cast("array<tinyint>")}), first, last), "paths")
     small, pairs, above, crowded = [], [], None, None
     for depth in range(DEPTH):
         sizes = level.groupBy("bucket", "parent").agg(
@@ -127,31 +135,30 @@ def _descend(sketched: DataFrame, linked: DataFrame, first: int, last: int) -> t
             sizes = sizes.join(above, "parent")
         else:
             sizes = sizes.withColumn("parent_held", F.lit(None).cast("bigint"))
-        sizes = save(sizes, "bucket-sizes")
         # A bucket that hardly shrinks holds texts that are all alike.
         alike = F.coalesce(F.col("held") > 0.7 * F.col("parent_held"), F.lit(False)) | F.lit(depth == DEPTH - 1)
-        # Most linked pairs meet in many buckets; equal buckets are compared once.
-        distinct = sizes.where(F.col("held") <= SMALL_BUCKET).groupBy("held", "members").agg(
-            F.min("bucket").alias("bucket"))
-        small.append(save(level.join(distinct.select("bucket"), "bucket").select("bucket", "node"), "small-buckets"))
-        above = sizes.where(F.col("held") > SMALL_BUCKET).select(
-            F.col("bucket").alias("parent"), F.col("held").alias("parent_held"), "first_node", alike.alias("alike"))
-        kinds = {r.alike for r in above.select("alike").distinct().collect()}
-        if depth and True in kinds:
-            dense = above.where("alike").select(F.col("parent").alias("bucket"), F.col("first_node").alias("b"))
-            pairs.append(save(level.join(dense, "bucket").select(F.col("node").alias("a"), "b"), "alike"))
-        if False not in kinds:
+        small_enough = F.col("held") <= (SPLIT_BUCKET if depth else SMALL_BUCKET)
+        sizes = save(sizes.withColumn("kind", F.when(small_enough, "small").when(alike, "alike").otherwise("split")),
+                     "bucket-sizes")
+        # Most linked pairs meet in many buckets; equal small buckets are compared once.
+        kept = sizes.groupBy("kind", "held", "members", F.when(F.col("kind") == "split", F.col("bucket"))).agg(
+            F.min("bucket").alias("bucket"), F.min("first_node").alias("first_node"))
+        members = save(level.join(kept.select("bucket", "kind", "first_node"), "bucket")
+                       .select("kind", "bucket", "node", "root", "used", "first_node"), "members")
+        small.append(members.where("kind = 'small'").select("bucket", "node"))
+        pairs.append(members.where("kind = 'alike'").select(F.col("node").alias("a"), F.col("first_node").alias("b")))
+        above = sizes.where("kind = 'split'").select(F.col("bucket").alias("parent"), F.col("held").alias("parent_held"))
+        if above.isEmpty():
             break
-        above = above.where("NOT alike").drop("alike", "first_node")
-        # Saved, so that its size is known: sketches are shuffled only if many sets go on.
-        split = save(level.join(above.select(F.col("parent").alias("bucket")), "bucket").select("node", "root", "bucket"), "split")
+        split = members.where("kind = 'split'").select("node", "root", F.col("bucket").alias("parent"), "used")
         if depth == 1:
             crowded = split.select("node").distinct()
-        level = save(split.join(sketched, "node").select(
-            "node", "root", F.col("bucket").alias("parent"), F.explode(_paths(F.col("bucket"), 0, 1)).alias("bucket")), "paths")
+        level = save(_children(split.join(sketched, "node"), 0, 1), "paths")
     # A byte of each place tells sets apart well enough: places agree by chance once in 256 times.
-    marks = sketched.select("node", F.transform("sketch", lambda v: (v.bitwiseAND(255) - 128).cast("tinyint")).alias("marks"))
-    compared = (reduce(DataFrame.union, small).join(marks, "node")
+    small = reduce(DataFrame.union, small)
+    marks = sketched.select(
+        "node", F.transform("sketch", lambda v: (v.bitwiseAND(255) - 128).cast("tinyint")).alias("marks"))
+    compared = (small.join(marks, "node")
                 .repartition("bucket").sortWithinPartitions("bucket")
                 .mapInArrow(_compare_buckets, "a long, b long"))
     return save(reduce(DataFrame.union, pairs, compared), "links"), depth + 1, crowded
@@ -161,18 +168,22 @@ def _candidates(sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets whose sketches look similar, as stars within each bucket."""
     sketched = sets.where("shingles > 0").select(F.col("content").alias("node"), "sketch")
     # Two runs link most of what is alike; the others only look at buckets that are not linked yet.
-    nothing = sketched.sparkSession.createDataFrame([], "node long, root long")
-    found, splits, crowded = _descend(sketched, nothing, 0, FIRST_RUNS)
+    found, splits, crowded = _descend(sketched, sketched.withColumn("root", F.col("node")), 0, FIRST_RUNS)
     linked = save(components(found), "linked")
+
+    def with_roots(some: DataFrame) -> DataFrame:
+        return some.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
     # The runs for two splits suffice unless buckets are split more often; then only their sets need others.
     done = runs_needed(2)
-    more, reached, also = _descend(sketched, linked, FIRST_RUNS, done)
+    more, reached, also = _descend(sketched, with_roots(sketched), FIRST_RUNS, done)
     links, splits = [linked.select(F.col("node").alias("a"), F.col("root").alias("b")), more], max(splits, reached)
     crowded = [c for c in (crowded, also) if c is not None]
     if crowded:
-        sketched = save(sketched.join(reduce(DataFrame.union, crowded).distinct(), "node", "left_semi"), "crowded")
+        some = reduce(DataFrame.union, crowded)
+        rooted = save(with_roots(sketched.join(some, "node", "left_semi")), "crowded")
     while done < (runs := runs_needed(splits)):
-        more, reached, _ = _descend(sketched, linked, done, runs)
+        more, reached, _ = _descend(sketched, rooted, done, runs)
         links.append(more)
         done, splits = runs, max(splits, reached)
     return reduce(DataFrame.union, links)
@@ -193,8 +204,11 @@ def _similar(nodes: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
     """Links within one small bucket, as stars."""
     if len(nodes) < 2:
         return []
-    alike = np.count_nonzero(sketches[:, None] == sketches, axis=2) >= (SIMILARITY - SKETCH_SLACK) * SKETCH
-    return _stars(nodes, [(i, np.flatnonzero(row)) for i, row in enumerate(alike) if row.sum() > 1])
+    linked = []
+    for start in range(0, len(nodes), 50):
+        alike = np.count_nonzero(sketches[start:start + 50, None] == sketches, axis=2) >= (SIMILARITY - SKETCH_SLACK) * SKETCH
+        linked += [(i, np.flatnonzero(row)) for i, row in enumerate(alike, start) if row.sum() > 1]
+    return _stars(nodes, linked)
 
 
 def _compare_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,8 +266,8 @@ def _exact_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
     members = save(members.join(blocks, "root").withColumn(
         "block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")), "near-members")
     wanted = members.select("doc_id", "digest", "content", "copies", "root", "block", "blocks").hint("merge")
-    texts = join_null_safe(docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), "text"),
-                           wanted, ["doc_id", "digest"])
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), "text")
+    texts = join_null_safe(texts, wanted, ["doc_id", "digest"])
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
