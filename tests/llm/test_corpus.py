@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tillflow.llm import (
     byte_bpe,
+    common,
     components,
     exact_dedup,
     kd_shards,
@@ -150,6 +151,15 @@ def test_large_groups_of_near_copies_fill_few_buckets(spark, monkeypatch):
     assert sum(written) < 50 * len(own)
 
 
+def test_likely_rows_hold_all_wanted_ones(spark):
+    rows = spark.range(-3000, 3000).select(F.when(F.col("id") != 7, F.col("id")).alias("id"), F.lit("x").alias("_bits"))
+    wanted = rows.where("id IS NULL OR id % 10 = 0")
+    kept = common.keep_likely(rows, wanted, ["id"])
+    assert kept.columns == rows.columns
+    assert wanted.exceptAll(kept).count() == 0
+    assert kept.count() < 620
+
+
 def test_components_of_a_chain(spark):
     edges = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 20")
     roots = {r.node: r.root for r in components.components(edges).collect()}

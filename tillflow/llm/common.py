@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillflow.session import new_run_dir
 
+FILTER_BITS = 1 << 25  # 4 MB
+
 
 def save(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
@@ -37,6 +39,22 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def keep_likely(rows: DataFrame, wanted: DataFrame, names: list[str]) -> DataFrame:
+    """The rows whose values in ``names`` stand in ``wanted``, and few others.
+
+    Every task gets a table of bits, one for each hash of a wanted row, so that
+    a join after this one need not shuffle most of the other rows.
+    """
+    place = F.pmod(F.xxhash64(*names), F.lit(FILTER_BITS)) + 1
+    part, bits = free_name(rows, "_part"), free_name(rows, "_bits")
+    held = (wanted.select(F.bitmap_bucket_number(place).alias(part), F.bitmap_bit_position(place).alias("bit"))
+            .repartition(part).groupBy(part).agg(F.bitmap_construct_agg("bit").alias(bits)))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(bits, (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumn(part, F.bitmap_bucket_number(place)).join(F.broadcast(held), part)
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).drop(part, bits))
+
+
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose (doc_id, digest) stands in ``kept``, each once.
 

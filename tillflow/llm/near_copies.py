@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbering import join_null_safe
-from tillflow.llm.common import keep_documents, save, text_digest
+from tillflow.llm.common import keep_documents, keep_likely, save, text_digest
 from tillflow.llm.components import components
 from tillflow.llm.text_codes import codes_of, mix, word_hashes
 
@@ -143,7 +143,7 @@ def _descend(sketched: DataFrame, rooted: DataFrame, first: int, last: int) -> t
         # Most linked pairs meet in many buckets; equal small buckets are compared once.
         kept = sizes.groupBy("kind", "held", "members", F.when(F.col("kind") == "split", F.col("bucket"))).agg(
             F.min("bucket").alias("bucket"), F.min("first_node").alias("first_node"))
-        members = save(level.join(kept.select("bucket", "kind", "first_node"), "bucket")
+        members = save(keep_likely(level, sizes, ["bucket"]).join(kept.select("bucket", "kind", "first_node"), "bucket")
                        .select("kind", "bucket", "node", "root", "used", "first_node"), "members")
         small.append(members.where("kind = 'small'").select("bucket", "node"))
         pairs.append(members.where("kind = 'alike'").select(F.col("node").alias("a"), F.col("first_node").alias("b")))
@@ -153,10 +153,10 @@ def _descend(sketched: DataFrame, rooted: DataFrame, first: int, last: int) -> t
         split = members.where("kind = 'split'").select("node", "root", F.col("bucket").alias("parent"), "used")
         if depth == 1:
             crowded = split.select("node").distinct()
-        level = save(_children(split.join(sketched, "node"), 0, 1), "paths")
+        level = save(_children(split.join(keep_likely(sketched, split, ["node"]), "node"), 0, 1), "paths")
     # A byte of each place tells sets apart well enough: places agree by chance once in 256 times.
     small = reduce(DataFrame.union, small)
-    marks = sketched.select(
+    marks = keep_likely(sketched, small, ["node"]).select(
         "node", F.transform("sketch", lambda v: (v.bitwiseAND(255) - 128).cast("tinyint")).alias("marks"))
     compared = (small.join(marks, "node")
                 .repartition("bucket").sortWithinPartitions("bucket")
@@ -181,7 +181,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     crowded = [c for c in (crowded, also) if c is not None]
     if crowded:
         some = reduce(DataFrame.union, crowded)
-        rooted = save(with_roots(sketched.join(some, "node", "left_semi")), "crowded")
+        rooted = save(with_roots(keep_likely(sketched, some, ["node"]).join(some, "node", "left_semi")), "crowded")
     while done < (runs := runs_needed(splits)):
         more, reached, _ = _descend(sketched, rooted, done, runs)
         links.append(more)
@@ -267,7 +267,7 @@ def _exact_links(docs: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFra
         "block", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int")), "near-members")
     wanted = members.select("doc_id", "digest", "content", "copies", "root", "block", "blocks").hint("merge")
     texts = docs.select(F.col("doc_id").cast("bigint"), text_digest().alias("digest"), "text")
-    texts = join_null_safe(texts, wanted, ["doc_id", "digest"])
+    texts = join_null_safe(keep_likely(texts, members, ["doc_id", "digest"]), wanted, ["doc_id", "digest"])
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
